@@ -16,6 +16,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _LOCAL_BITS = 33
+# Intermediate frames persisted by the numbering helpers; an owner that has
+# written the final result can release them with :func:`release`.
+PERSISTED: list[DataFrame] = []
 _PART = "__part"
 _LOCAL = "__local"
 
@@ -38,7 +41,19 @@ def _numbered(df: DataFrame, order: Sequence | None, partitions: int | None) ->
     # Both the partition counts and the numbered rows must read the same
     # partitions, so the tagged rows are persisted (recomputed on loss; the
     # per-partition counts, and hence the offsets, stay the same).
-    return tagged.persist(StorageLevel.MEMORY_AND_DISK)
+    return _keep(tagged)
+
+
+def _keep(df: DataFrame) -> DataFrame:
+    df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    PERSISTED.append(df)
+    return df
+
+
+def release(since: int = 0) -> None:
+    """Unpersist the helper frames persisted after position ``since``."""
+    while len(PERSISTED) > since:
+        PERSISTED.pop().unpersist()
 
 
 def dense_index(df: DataFrame, name: str, order: Sequence | None = None, partitions: int | None = None) -> DataFrame:
@@ -62,7 +77,7 @@ def running_sum(df: DataFrame, value: str, name: str, order: Sequence, partition
     cols = _order_cols(order)
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(n, *cols).withColumn(_PART, F.spark_partition_id())
-    ranged = ranged.persist(StorageLevel.MEMORY_AND_DISK)
+    ranged = _keep(ranged)
     totals = ranged.groupBy(_PART).agg(F.sum(value).alias("__t"))
     before = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(_PART, F.sum("__t").over(before).alias("__offset"))

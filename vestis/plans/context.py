@@ -1,21 +1,24 @@
 """One lazily built warehouse per source folder.
 
 The reports, audits and models all start from the same staging tables and the
-same star schema. :class:`Warehouse` builds each table once, on first use, and
-keeps it persisted (memory, spilling to disk; lost blocks are recomputed from
-lineage), so that a session running many reports over one source folder reads
-and shapes the sources only once.
+same star schema. :class:`Warehouse` builds each table once, on first use,
+writes it as Parquet into a folder of its own under the session's shared
+checkpoint folder and reads it back. Later reports then plan against a short
+file scan (with column pruning and filter pushdown) instead of the whole
+lineage, and a lost executor costs a re-read, not a rebuild.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import os
+import uuid
 from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
-from vestis.operators import dimensions, facts, marts, staging
+from vestis.operators import dimensions, facts, keys, marts, staging
+from vestis.session import checkpoint_dir
 from vestis.sources.tables import SOURCE_TABLES, drop_position, read_sources
 
 _CACHE: dict[tuple, "Warehouse"] = {}
@@ -25,11 +28,11 @@ class Warehouse:
     """Staging tables, dimensions, facts and the mart for one source folder."""
 
     def __init__(self, spark: SparkSession, source_dir: str, as_of: dt.date = dimensions.DEFAULT_AS_OF,
-                 persist: bool = True):
+                 work_dir: str | None = None):
         self.spark = spark
         self.source_dir = source_dir
         self.as_of = as_of
-        self._persist = persist
+        self._work_dir = work_dir
 
     @classmethod
     def of(cls, spark: SparkSession, source_dir: str, as_of: dt.date = dimensions.DEFAULT_AS_OF) -> "Warehouse":
@@ -40,8 +43,20 @@ class Warehouse:
             wh = _CACHE[key] = cls(spark, source_dir, as_of)
         return wh
 
-    def _keep(self, df: DataFrame) -> DataFrame:
-        return df.persist(StorageLevel.MEMORY_AND_DISK) if self._persist else df
+    @cached_property
+    def work_dir(self) -> str:
+        """This warehouse's own folder for its materialised tables."""
+        if self._work_dir:
+            return self._work_dir
+        return os.path.join(checkpoint_dir(self.spark), f"vestis-warehouse-{uuid.uuid4().hex}")
+
+    def _keep(self, df: DataFrame, name: str) -> DataFrame:
+        """Write ``df`` once as Parquet and continue from the written files."""
+        mark = len(keys.PERSISTED)
+        path = os.path.join(self.work_dir, name)
+        df.write.mode("overwrite").parquet(path)
+        keys.release(mark)
+        return self.spark.read.parquet(path)
 
     # sources and staging
     @cached_property
@@ -55,7 +70,7 @@ class Warehouse:
     @cached_property
     def stg(self) -> dict[str, DataFrame]:
         """Staging tables with their source position, for internal use."""
-        return {name: self._keep(build(self.sources[staging.STAGING_SOURCES[name]]))
+        return {name: self._keep(build(self.sources[staging.STAGING_SOURCES[name]]), name)
                 for name, build in staging.BUILDERS.items()}
 
     def staging(self, name: str) -> DataFrame:
@@ -65,49 +80,51 @@ class Warehouse:
     # dimensions
     @cached_property
     def dim_date(self) -> DataFrame:
-        return self._keep(dimensions.dim_date(self.stg, self.as_of))
+        return self._keep(dimensions.dim_date(self.stg, self.as_of), "dim_date")
 
     @cached_property
     def dim_geography(self) -> DataFrame:
-        return dimensions.dim_geography(self.stg)
+        return self._keep(dimensions.dim_geography(self.stg), "dim_geography")
 
     @cached_property
     def dim_channel(self) -> DataFrame:
-        return dimensions.dim_channel(self.stg)
+        return self._keep(dimensions.dim_channel(self.stg), "dim_channel")
 
     @cached_property
     def dim_customer(self) -> DataFrame:
-        return dimensions.dim_customer(self.stg, self.dim_geography)
+        return self._keep(dimensions.dim_customer(self.stg, self.dim_geography), "dim_customer")
 
     @cached_property
     def dim_product(self) -> DataFrame:
-        return dimensions.dim_product(self.stg)
+        return self._keep(dimensions.dim_product(self.stg), "dim_product")
 
     @cached_property
     def dim_campaign(self) -> DataFrame:
-        return dimensions.dim_campaign(self.stg, self.dim_channel)
+        return self._keep(dimensions.dim_campaign(self.stg, self.dim_channel), "dim_campaign")
 
     # facts
     @cached_property
     def fact_order(self) -> DataFrame:
-        return facts.fact_order(self.stg, self.dim_customer, self.dim_channel)
+        return self._keep(facts.fact_order(self.stg, self.dim_customer, self.dim_channel), "fact_order")
 
     @cached_property
     def fact_sales(self) -> DataFrame:
-        return facts.fact_sales(self.stg, self.dim_customer, self.dim_product, self.dim_channel, self.dim_campaign)
+        return self._keep(facts.fact_sales(self.stg, self.dim_customer, self.dim_product, self.dim_channel,
+                                          self.dim_campaign), "fact_sales")
 
     @cached_property
     def fact_inventory(self) -> DataFrame:
-        return facts.fact_inventory(self.stg, self.dim_product, self.dim_geography, self.as_of)
+        return self._keep(facts.fact_inventory(self.stg, self.dim_product, self.dim_geography, self.as_of),
+                          "fact_inventory")
 
     @cached_property
     def fact_customer_activity(self) -> DataFrame:
-        return facts.fact_customer_activity(self.stg, self.dim_customer)
+        return self._keep(facts.fact_customer_activity(self.stg, self.dim_customer), "fact_customer_activity")
 
     @cached_property
     def daily_demand(self) -> DataFrame:
-        return marts.daily_demand(self.fact_sales, self.dim_date, self.dim_product, self.dim_customer,
-                                  self.dim_geography, self.dim_channel)
+        return self._keep(marts.daily_demand(self.fact_sales, self.dim_date, self.dim_product, self.dim_customer,
+                                             self.dim_geography, self.dim_channel), "daily_demand")
 
     def table(self, name: str) -> DataFrame:
         """Any staging, warehouse or mart table by name."""
