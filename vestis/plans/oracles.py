@@ -1,9 +1,24 @@
 """Reference SQL (DuckDB dialect) stating what some queries return.
 
 Each statement reads the landed source tables, registered as views under their
-own names, and recomputes a query independently of the Spark code.
+own names, and recomputes a query independently of the Spark code. The
+statements live as ``.sql`` files beside this module, one per query.
 """
 
 from __future__ import annotations
 
-ORACLE_SQL: dict[str, str] = {}
+import os
+
+_SQL_DIR = os.path.join(os.path.dirname(__file__), "sql")
+
+
+def _load() -> dict[str, str]:
+    out = {}
+    for f in sorted(os.listdir(_SQL_DIR)):
+        if f.endswith(".sql"):
+            with open(os.path.join(_SQL_DIR, f), encoding="utf-8") as fh:
+                out[f[:-4]] = fh.read()
+    return out
+
+
+ORACLE_SQL: dict[str, str] = _load()

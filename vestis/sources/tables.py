@@ -49,14 +49,23 @@ def _exists(path: str) -> bool:
     return os.path.exists(path.removeprefix("file:"))
 
 
-def read_source(spark: SparkSession, source_dir: str, name: str, with_position: bool = True) -> DataFrame:
-    """One source table, optionally with its ``_pos`` source position."""
+def read_source(spark: SparkSession, source_dir: str, name: str, with_position: bool = True,
+                spread: bool = True) -> DataFrame:
+    """One source table, optionally with its ``_pos`` source position.
+
+    A landed table split into fewer scan tasks than the session has cores (a
+    small file with one row group) is spread evenly over the cores, so that
+    parsing and validation run in parallel; large inputs keep their splits.
+    """
     df = spark.read.parquet(source_path(source_dir, name))
-    if not with_position:
-        return df
-    cols = [F.col(c) for c in df.columns]
-    pos = F.struct(F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"))
-    return df.select(*cols, pos.alias(POS))
+    if with_position:
+        pos = F.struct(F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"))
+        df = df.select(*[F.col(c) for c in df.columns], pos.alias(POS))
+    if spread:
+        cores = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            df = df.repartition(cores)
+    return df
 
 
 def read_sources(spark: SparkSession, source_dir: str, names: Iterable[str] = SOURCE_TABLES) -> dict[str, DataFrame]:
