@@ -140,7 +140,7 @@ def raw_ingest(spark, source_dir) -> DataFrame:
 
 def incremental_raw_load(spark, source_dir) -> DataFrame:
     """Load unseen landing files of the order tables; a rerun loads nothing more."""
-    loader = IncrementalLoader(spark)
+    loader = IncrementalLoader(spark, landing=source_dir)
     loader.run(source_dir)
     loader.run(source_dir)
     return loader.summary()
@@ -148,7 +148,7 @@ def incremental_raw_load(spark, source_dir) -> DataFrame:
 
 def order_lines_stream_staging(spark, source_dir) -> DataFrame:
     """Stream landing order lines into staging and return the staged rows."""
-    target, progress = stream.default_locations(spark)
+    target, progress = stream.default_locations(spark, source_dir)
     return stream.order_lines_stream_staging(spark, source_dir, target, progress)
 
 

@@ -24,6 +24,10 @@ from vestis.sources.tables import SOURCE_TABLES, check_sources
 
 STAGING_TABLES = ["stg_customers", "stg_products", "stg_orders", "stg_order_lines", "stg_stock", "stg_campaigns",
                   "stg_channels"]
+# Layers for source profiles and for segmentation and churn outputs, kept apart
+# from the four warehouse layers.
+PROFILING_LAYER = "profiling"
+ANALYTICS_LAYER = "analytics"
 # The 26 tables a full refresh writes, by layer.
 REFRESH_TABLES = ([("raw", n) for n in SOURCE_TABLES] + [("staging", n) for n in STAGING_TABLES]
                   + [("staging", "data_quality_issues")] + [("dwh", n) for n in DIMENSIONS + FACTS]
@@ -94,8 +98,8 @@ def source_profiling(wh: Warehouse, root: str | None = None) -> DataFrame:
         "profile_outliers": pr.outlier_profile(wh),
     }
     for name, df in profiles.items():
-        write_table(df, "staging", name, "replace", root)
-    t = lambda n: read_table(spark, "staging", n)
+        write_table(df, PROFILING_LAYER, name, "replace", root)
+    t = lambda n: read_table(spark, PROFILING_LAYER, n)
     ov = t("profile_table_overview")
     counts = ov.agg(*[F.max(F.when(F.col("table_name") == n, F.col("row_count"))).alias(f"{a}_rows")
                       for n, a in [("store_customers", "customers"), ("store_products", "products"),
@@ -127,8 +131,8 @@ def customer_segmentation_run(wh: Warehouse, root: str | None = None) -> DataFra
         "segment_spend_tests": cluster_spend_tests(seg.labelled),
     }
     for name, df in outputs.items():
-        write_table(df, "mart", name, "replace", root)
-    return read_table(wh.spark, "mart", "segment_summary")
+        write_table(df, ANALYTICS_LAYER, name, "replace", root)
+    return read_table(wh.spark, ANALYTICS_LAYER, "segment_summary")
 
 
 def cluster_spend_tests(labelled: DataFrame) -> DataFrame:
@@ -148,13 +152,13 @@ def churn_run(wh: Warehouse, days: int = 60, seed: int = 42, root: str | None =
     seg = sg.segmentation_of(wh)
     labels = ch.churn_labels(seg.features, days)
     gate = bool(labels.first()["gate_passed"])
-    write_table(labels, "mart", "churn_labels", "replace", root)
+    write_table(labels, ANALYTICS_LAYER, "churn_labels", "replace", root)
     if not (feas["feasible"] and gate):
         return spark.createDataFrame([("churn_model", False, None)], "step string, fitted boolean, auc double")
     model, scored, coef, report, auc = churn_outputs(wh, days, seed)
-    write_table(scored, "mart", "churn_scores", "replace", root)
-    write_table(report, "mart", "churn_report", "replace", root)
-    write_table(coef, "mart", "churn_coefficients", "replace", root)
+    write_table(scored, ANALYTICS_LAYER, "churn_scores", "replace", root)
+    write_table(report, ANALYTICS_LAYER, "churn_report", "replace", root)
+    write_table(coef, ANALYTICS_LAYER, "churn_coefficients", "replace", root)
     return auc.select(F.lit("churn_model").alias("step"), F.lit(True).alias("fitted"), "auc")
 
 

@@ -47,8 +47,9 @@ def order_lines_stream_staging(spark: SparkSession, source_dir: str, target: str
     return spark.read.parquet(target)
 
 
-def default_locations(spark: SparkSession, name: str = "order_lines_stream") -> tuple[str, str]:
-    """Target and checkpoint folders under the shared checkpoint folder."""
+def default_locations(spark: SparkSession, source_dir: str, name: str = "order_lines_stream") -> tuple[str, str]:
+    """Target and progress folders for one landing folder, under the shared checkpoint folder."""
     from vestis.session import checkpoint_dir
-    base = os.path.join(checkpoint_dir(spark), name)
+    from vestis.sources.incremental import landing_tag
+    base = os.path.join(checkpoint_dir(spark), name, landing_tag(source_dir))
     return os.path.join(base, "stg_order_lines"), os.path.join(base, "_progress")
