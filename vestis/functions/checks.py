@@ -28,6 +28,7 @@ class Check:
     fails: Column
     sample: Column | None = None
     severity: str = "Warning"
+    order: tuple[int, int] | None = None
 
 
 def status_of(count: Column, severity: Column) -> Column:
@@ -38,16 +39,21 @@ def status_of(count: Column, severity: Column) -> Column:
 
 def evaluate(df: DataFrame, checks: list[Check], weight: Column | None = None,
              seq_base: int = 0) -> DataFrame:
-    """One audit row per check, with ``seq`` giving the checks' order."""
+    """One audit row per check, with ``part`` and ``seq`` giving the checks' order.
+
+    A check's ``order`` sets (part, seq) explicitly, so checks of one table
+    that belong to different audit parts can share a single pass.
+    """
     w = weight if weight is not None else F.lit(1)
     counts = df.agg(*[F.coalesce(F.sum(F.when(c.fails, w)), F.lit(0)).cast("bigint").alias(f"c{i}")
                       for i, c in enumerate(checks)])
     counted = counts.select(F.explode(F.array(*[
         F.struct(F.lit(i).alias("r"), F.col(f"c{i}").alias("issue_count")) for i in range(len(checks))
     ])).alias("x")).select("x.r", "x.issue_count")
+    orders = [c.order or (0, i + seq_base) for i, c in enumerate(checks)]
     meta = df.sparkSession.createDataFrame(
-        [(i, c.layer, c.table, c.rule, c.severity) for i, c in enumerate(checks)],
-        "r int, layer_name string, table_name string, rule_name string, severity string")
+        [(i, c.layer, c.table, c.rule, c.severity, orders[i][0], orders[i][1]) for i, c in enumerate(checks)],
+        "r int, layer_name string, table_name string, rule_name string, severity string, part int, seq int")
     out = counted.join(F.broadcast(meta), "r")
     sampled = [(i, c) for i, c in enumerate(checks) if c.sample is not None]
     if sampled:
@@ -57,7 +63,7 @@ def evaluate(df: DataFrame, checks: list[Check], weight: Column | None = None,
         out = out.withColumn("sample_values", F.lit(None).cast("string"))
     out = out.withColumn("sample_values", F.coalesce("sample_values", F.lit("")))
     out = out.withColumn("status", status_of(F.col("issue_count"), F.col("severity")))
-    return out.select((F.col("r") + seq_base).alias("seq"), *AUDIT_COLUMNS)
+    return out.select("part", "seq", *AUDIT_COLUMNS)
 
 
 def sample_values(df: DataFrame, rules: list[tuple[int, Column, Column]], limit: int = SAMPLE_LIMIT) -> DataFrame:

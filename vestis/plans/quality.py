@@ -75,26 +75,42 @@ def dq_duplicate_keys(wh: Warehouse, severity: str = "Warning") -> DataFrame:
     return union_all(frames)
 
 
+def _invalid_check(name: str, i: int, part: int, severity: str) -> Check:
+    return Check("staging", name, "invalid rows", ~F.coalesce(F.col("is_valid"), F.lit(False)),
+                 F.col("validation_errors"), severity, (part, i))
+
+
+def _missing_columns(name: str) -> list[str]:
+    return [c for c in STAGING_COLUMNS[name] if c != "validation_errors" and (name, c) not in OPTIONAL_COLUMNS]
+
+
+def _missing_checks(name: str, seq: int, part: int, severity: str) -> list[Check]:
+    return [Check("staging", name, f"missing value: {c}", F.col(c).isNull(), None, severity, (part, seq + j))
+            for j, c in enumerate(_missing_columns(name))]
+
+
 def dq_invalid_rows(wh: Warehouse, severity: str = "Warning") -> DataFrame:
     """Invalid rows of each staging table, sampling their error texts."""
-    frames = []
-    for i, name in enumerate(STAGING_ORDER):
-        df = wh.staging(name)
-        check = Check("staging", name, "invalid rows", ~F.coalesce(F.col("is_valid"), F.lit(False)),
-                      F.col("validation_errors"), severity)
-        frames.append(evaluate(df, [check], seq_base=i))
-    return union_all(frames)
+    return union_all([evaluate(wh.staging(n), [_invalid_check(n, i, 0, severity)])
+                      for i, n in enumerate(STAGING_ORDER)])
 
 
 def dq_missing_values(wh: Warehouse, severity: str = "Warning") -> DataFrame:
     """NULL values in every staging column except the error text and optional columns."""
     frames, seq = [], 0
     for name in STAGING_ORDER:
-        df = wh.staging(name)
-        cols = [c for c in STAGING_COLUMNS[name] if c != "validation_errors" and (name, c) not in OPTIONAL_COLUMNS]
-        checks = [Check("staging", name, f"missing value: {c}", F.col(c).isNull(), None, severity) for c in cols]
-        frames.append(evaluate(df, checks, seq_base=seq))
-        seq += len(checks)
+        frames.append(evaluate(wh.staging(name), _missing_checks(name, seq, 0, severity)))
+        seq += len(_missing_columns(name))
+    return union_all(frames)
+
+
+def staging_checks(wh: Warehouse, invalid_part: int, missing_part: int, severity: str = "Warning") -> DataFrame:
+    """Invalid-row and missing-value rules of every staging table, one pass per table."""
+    frames, seq = [], 0
+    for i, name in enumerate(STAGING_ORDER):
+        checks = [_invalid_check(name, i, invalid_part, severity)] + _missing_checks(name, seq, missing_part, severity)
+        frames.append(evaluate(wh.staging(name), checks))
+        seq += len(_missing_columns(name))
     return union_all(frames)
 
 
@@ -144,7 +160,7 @@ def dq_row_counts(wh: Warehouse, write_all: bool = True, severity: str = "Warnin
         gap = F.abs(F.col("expected") - F.col("actual"))
         same = F.col("expected") == F.col("actual")
         row = row.select(
-            F.lit(i).alias("seq"), F.lit("dwh").alias("layer_name"), F.lit(fact).alias("table_name"),
+            F.lit(0).alias("part"), F.lit(i).alias("seq"), F.lit("dwh").alias("layer_name"), F.lit(fact).alias("table_name"),
             F.when(same, f"row count equals valid {stg}").otherwise(f"row count differs from valid {stg}")
             .alias("rule_name"),
             status_of(gap, F.lit(severity)).alias("status"),
@@ -158,37 +174,58 @@ def dq_row_counts(wh: Warehouse, write_all: bool = True, severity: str = "Warnin
     return union_all(frames)
 
 
-def dq_null_foreign_keys(wh: Warehouse, severity: str = "Warning") -> DataFrame:
-    """NULL mandatory dimension keys in the four facts."""
-    frames, seq = [], 0
+def _fk_checks(part: int, severity: str) -> dict[str, list[Check]]:
+    out, seq = {}, 0
     for fact, cols in FACT_KEYS.items():
-        checks = [Check("dwh", fact, f"FK null: {c}", F.col(c).isNull(), None, severity) for c in cols]
-        frames.append(evaluate(wh.table(fact), checks, seq_base=seq))
+        out[fact] = [Check("dwh", fact, f"FK null: {c}", F.col(c).isNull(), None, severity, (part, seq + j))
+                     for j, c in enumerate(cols)]
         seq += len(cols)
-    return union_all(frames)
+    return out
+
+
+def _unmapped_check(part: int) -> Check:
+    return Check("dwh", "fact_sales", "unmapped campaign_key allowed by design", F.col("campaign_key").isNull(),
+                 F.col("sale_id"), "Info", (part, 0))
+
+
+def _negative_checks(part: int, severity: str) -> dict[str, list[Check]]:
+    out, seq = {}, 0
+    for fact, cols in NEGATIVE_MEASURES.items():
+        out[fact] = [Check("dwh", fact, f"negative measure: {c}", F.coalesce(F.col(c) < 0, F.lit(False)), F.col(c),
+                           severity, (part, seq + j)) for j, c in enumerate(cols)]
+        seq += len(cols)
+    return out
+
+
+def dq_null_foreign_keys(wh: Warehouse, severity: str = "Warning") -> DataFrame:
+    """NULL mandatory dimension keys in the four facts."""
+    return union_all([evaluate(wh.table(f), cs) for f, cs in _fk_checks(0, severity).items()])
 
 
 def dq_unmapped_campaign(wh: Warehouse) -> DataFrame:
     """Sales lines without a campaign, reported at Info severity."""
-    check = Check("dwh", "fact_sales", "unmapped campaign_key allowed by design", F.col("campaign_key").isNull(),
-                  F.col("sale_id"), "Info")
-    return evaluate(wh.fact_sales, [check])
+    return evaluate(wh.fact_sales, [_unmapped_check(0)])
 
 
 def dq_negative_measures(wh: Warehouse, severity: str = "Warning") -> DataFrame:
     """Negative values in eight fact measures."""
-    frames, seq = [], 0
-    for fact, cols in NEGATIVE_MEASURES.items():
-        checks = [Check("dwh", fact, f"negative measure: {c}", F.coalesce(F.col(c) < 0, F.lit(False)), F.col(c),
-                        severity) for c in cols]
-        frames.append(evaluate(wh.table(fact), checks, seq_base=seq))
-        seq += len(cols)
+    return union_all([evaluate(wh.table(f), cs) for f, cs in _negative_checks(0, severity).items()])
+
+
+def fact_checks(wh: Warehouse, fk_part: int, unmapped_part: int, negative_part: int,
+                severity: str = "Warning") -> DataFrame:
+    """NULL-key, unmapped-campaign and negative-measure rules, one pass per fact."""
+    fk, neg = _fk_checks(fk_part, severity), _negative_checks(negative_part, severity)
+    frames = []
+    for fact in FACT_KEYS:
+        checks = fk[fact] + neg.get(fact, []) + ([_unmapped_check(unmapped_part)] if fact == "fact_sales" else [])
+        frames.append(evaluate(wh.table(fact), checks))
     return union_all(frames)
 
 
 def public(rows: DataFrame) -> DataFrame:
-    """Rule rows in their order, without the ordering column."""
-    return rows.orderBy("seq").select(*AUDIT_COLUMNS)
+    """Rule rows in their order, without the ordering columns."""
+    return rows.orderBy("part", "seq").select(*AUDIT_COLUMNS)
 
 
 def data_quality_audit(wh: Warehouse, checked_at: dt.datetime = DEFAULT_CHECKED_AT,
@@ -198,10 +235,15 @@ def data_quality_audit(wh: Warehouse, checked_at: dt.datetime = DEFAULT_CHECKED_
     The audit has a fixed number of rules, so the final numbering runs over a
     table of about a hundred rows.
     """
-    parts = [dq_duplicate_keys(wh), dq_invalid_rows(wh), dq_missing_values(wh), dq_orphans(wh),
-             dq_amount_reconciliation(wh), dq_row_counts(wh, write_all), dq_null_foreign_keys(wh),
-             dq_unmapped_campaign(wh), dq_negative_measures(wh)]
-    tagged = union_all([p.withColumn("part", F.lit(i)) for i, p in enumerate(parts)])
+    part = lambda df, i: df.withColumn("part", F.lit(i))
+    tagged = union_all([
+        part(dq_duplicate_keys(wh), 0),
+        staging_checks(wh, invalid_part=1, missing_part=2),
+        part(dq_orphans(wh), 3),
+        part(dq_amount_reconciliation(wh), 4),
+        part(dq_row_counts(wh, write_all), 5),
+        fact_checks(wh, fk_part=6, unmapped_part=7, negative_part=8),
+    ])
     if not write_all:
         tagged = tagged.filter(F.col("issue_count") > 0)
     issue_id = F.row_number().over(Window.orderBy("part", "seq")).cast("bigint")
