@@ -36,7 +36,8 @@ def write_table(df: DataFrame, layer: str, name: str, mode: str = "replace", roo
     path = os.path.join(store_root(spark, root), layer, name)
     full = f"`{layer}`.`{name}`"
     if mode == "replace":
-        spark.sql(f"DROP VIEW IF EXISTS {full}") if _is_view(spark, layer, name) else None
+        if _is_view(spark, layer, name):
+            spark.sql(f"DROP VIEW IF EXISTS {full}")
         df.write.mode("overwrite").format("parquet").option("path", path).saveAsTable(full)
     elif mode == "append":
         df.write.mode("append").format("parquet").option("path", path).saveAsTable(full)
@@ -46,7 +47,7 @@ def write_table(df: DataFrame, layer: str, name: str, mode: str = "replace", roo
 
 
 def _is_view(spark: SparkSession, layer: str, name: str) -> bool:
-    if not spark.catalog.tableExists(name, layer):
+    if not spark.catalog.tableExists(f"{layer}.{name}"):
         return False
     return spark.catalog.getTable(f"{layer}.{name}").tableType == "VIEW"
 
@@ -63,7 +64,7 @@ def table_row_counts(spark: SparkSession, pairs: list[tuple[str, str]]) -> DataF
     """
     frames = []
     for layer, name in pairs:
-        if spark.catalog.databaseExists(layer) and spark.catalog.tableExists(name, layer):
+        if spark.catalog.databaseExists(layer) and spark.catalog.tableExists(f"{layer}.{name}"):
             frames.append(read_table(spark, layer, name).agg(F.count(F.lit(1)).alias("row_count")).select(
                 F.lit(layer).alias("layer"), F.lit(name).alias("table_name"), "row_count",
                 F.lit(True).alias("exists")))
