@@ -238,4 +238,47 @@ fact_inventory AS (
   SELECT 20250701 AS snapshot_date_key, p.product_key, g.geography_key, s.stock_quantity,
          CAST(s.stock_quantity * p.cost_price AS DECIMAL(14,2)) AS stock_value_at_cost,
          CAST(s.stock_quantity * p.catalog_price AS DECIMAL(14,2)) AS stock_value_at_catalog
-  FROM v_stock s JOIN dim_product p ON p.product_id = s.product_id JOIN dim_geography g ON g.country = s.country)
+  FROM v_stock s JOIN dim_product p ON p.product_id = s.product_id JOIN dim_geography g ON g.country = s.country),
+sales_wide AS (
+  SELECT f.*, p.product_name, p.category, p.brand, p.color, p.size, c.customer_id, c.age_range, ch.channel_name,
+         d.full_date, d.day_of_week, d.day_name, d.day_of_month, d.week_of_year, d.month_number, d.month_name,
+         d.quarter_number, d.year_number, d.is_weekend, g.country,
+         coalesce(m.campaign_name, 'No Campaign') AS campaign_name,
+         CAST(f.gross_profit AS DOUBLE) / nullif(CAST(f.net_amount AS DOUBLE), 0) AS line_margin
+  FROM fact_sales f
+  LEFT JOIN dim_product p ON p.product_key = f.product_key
+  LEFT JOIN dim_customer c ON c.customer_key = f.customer_key
+  LEFT JOIN dim_channel ch ON ch.channel_key = f.channel_key
+  LEFT JOIN dim_date d ON d.date_key = f.sale_date_key
+  LEFT JOIN dim_geography g ON g.geography_key = c.geography_key
+  LEFT JOIN dim_campaign m ON m.campaign_key = f.campaign_key),
+inventory_wide AS (
+  SELECT p.product_id, p.product_name, p.category, p.brand, p.color, p.size, g.country, i.stock_quantity,
+         i.stock_value_at_cost, i.stock_value_at_catalog
+  FROM fact_inventory i LEFT JOIN dim_product p ON p.product_key = i.product_key
+  LEFT JOIN dim_geography g ON g.geography_key = i.geography_key),
+orders_dated AS (
+  SELECT f.*, d.full_date AS sale_date FROM fact_order f JOIN dim_date d ON d.date_key = f.sale_date_key),
+date_range AS (
+  SELECT min(sale_date) AS min_sale_date, max(sale_date) AS max_sale_date,
+         CAST(max(sale_date) - min(sale_date) AS INTEGER) AS date_span_days, CAST(max(sale_date) + INTERVAL 1 DAY AS DATE) AS snapshot_date
+  FROM orders_dated),
+pref AS (
+  SELECT customer_key, arg_min(channel_name, (-n, channel_name)) AS preferred_channel
+  FROM (SELECT o.customer_key, ch.channel_name, count(*) AS n FROM orders_dated o JOIN dim_channel ch ON ch.channel_key = o.channel_key
+        GROUP BY 1, 2) GROUP BY 1),
+customer_features AS (
+  SELECT c.customer_key, c.customer_id, c.age_range, g.country, c.signup_date, a.last_purchase_date,
+         CAST(greatest(r.snapshot_date - a.last_purchase_date, 1) AS INTEGER) AS recency_days,
+         a.frequency, CAST(a.monetary AS DECIMAL(24,2)) AS monetary,
+         CAST(a.monetary AS DOUBLE) / a.frequency AS avg_order_value,
+         CAST(greatest(a.last_purchase_date - c.signup_date, 0) AS INTEGER) AS tenure_days,
+         p.preferred_channel,
+         CAST(round(CAST(a.disc AS DECIMAL(20,0)) * 100 / CAST(a.frequency AS DECIMAL(20,0)), 2) AS DOUBLE) AS discount_usage_pct
+  FROM (SELECT customer_key, max(sale_date) AS last_purchase_date, count(*) AS frequency, sum(total_amount) AS monetary,
+               count(*) FILTER (WHERE is_discounted) AS disc FROM orders_dated GROUP BY 1) a
+  JOIN dim_customer c ON c.customer_key = a.customer_key
+  LEFT JOIN dim_geography g ON g.geography_key = c.geography_key
+  LEFT JOIN pref p ON p.customer_key = a.customer_key
+  CROSS JOIN date_range r
+  WHERE c.is_current)
