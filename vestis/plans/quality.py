@@ -115,9 +115,20 @@ def staging_checks(wh: Warehouse, invalid_part: int, missing_part: int, severity
 
 
 def orphans(child: DataFrame, child_key: str, parent: DataFrame, parent_key: str) -> DataFrame:
-    """Child rows whose key is absent from the parent; NULL matches only a NULL parent key."""
-    keys = parent.select(F.col(parent_key).alias("__k")).distinct()
-    return child.join(keys, child[child_key].eqNullSafe(keys["__k"]), "left_anti")
+    """Child rows whose key is absent from the parent; NULL matches only a NULL parent key.
+
+    Non-NULL keys go through an anti join on the distinct parent keys. NULL
+    child keys, which would all hash to one shuffle partition, never enter
+    the join: they are kept or dropped by a one-row flag saying whether the
+    parent holds a NULL key.
+    """
+    keys = parent.select(F.col(parent_key).alias("__k")).filter(F.col("__k").isNotNull()).distinct()
+    present = child.filter(F.col(child_key).isNotNull())
+    lost = present.join(keys, present[child_key] == keys["__k"], "left_anti")
+    parent_null = parent.agg(F.count_if(F.col(parent_key).isNull()).alias("__pn"))
+    nulls = (child.filter(F.col(child_key).isNull()).crossJoin(F.broadcast(parent_null))
+             .filter(F.col("__pn") == 0).drop("__pn"))
+    return lost.unionByName(nulls)
 
 
 def dq_orphans(wh: Warehouse, severity: str = "Warning") -> DataFrame:
