@@ -66,3 +66,17 @@ def test_strict_gate_stops_the_job(spark, sf):
         pytest.skip("the load passes; nothing to stop")
     with pytest.raises(Exception):
         quality.validation_gate(wh, strict=True).collect()
+
+
+def test_reports_over_the_stored_warehouse(spark, sf, tmp_dir):
+    from vestis.plans import pipeline, sales
+    from vestis.plans.context import StoredWarehouse
+    spark.conf.set("vestis.store.root", tmp_dir)
+    pipeline.warehouse_refresh(spark, sf)
+    built = Warehouse.of(spark, sf)
+    stored = StoredWarehouse(spark)
+    a = sorted(sales.revenue_by_month_channel(built).collect())
+    b = sorted(sales.revenue_by_month_channel(stored).collect())
+    assert a == b and len(a) > 0
+    assert stored.fact_sales.count() == built.fact_sales.count()
+    assert quality.fact_reconciliation(stored).collect() == quality.fact_reconciliation(built).collect()

@@ -138,3 +138,49 @@ class Warehouse:
 DIMENSIONS = ["dim_date", "dim_geography", "dim_channel", "dim_customer", "dim_product", "dim_campaign"]
 FACTS = ["fact_order", "fact_sales", "fact_inventory", "fact_customer_activity"]
 WAREHOUSE_TABLES = DIMENSIONS + FACTS
+
+
+class StoredWarehouse(Warehouse):
+    """A warehouse read back from the layered table store after a refresh.
+
+    Reports over a stored warehouse scan the written staging, dimension, fact
+    and mart tables instead of rebuilding them from the sources, which is how
+    a scheduled refresh and many later reports share one build.
+    """
+
+    def __init__(self, spark: SparkSession, as_of: dt.date = dimensions.DEFAULT_AS_OF,
+                 work_dir: str | None = None):
+        super().__init__(spark, "", as_of, work_dir)
+
+    def _read(self, layer: str, name: str) -> DataFrame:
+        return self.spark.table(f"`{layer}`.`{name}`")
+
+    def source(self, name: str) -> DataFrame:
+        """The raw copy of a source table (all text, with lineage)."""
+        return self._read("raw", name)
+
+    @cached_property
+    def stg(self) -> dict[str, DataFrame]:
+        return {name: self._read("staging", name) for name in staging.BUILDERS}
+
+    def staging(self, name: str) -> DataFrame:
+        return self._read("staging", name)
+
+    def table(self, name: str) -> DataFrame:
+        if name in staging.BUILDERS:
+            return self.staging(name)
+        if name == "daily_demand":
+            return self._read("mart", name)
+        return self._read("dwh", name)
+
+    dim_date = property(lambda self: self._read("dwh", "dim_date"))
+    dim_geography = property(lambda self: self._read("dwh", "dim_geography"))
+    dim_channel = property(lambda self: self._read("dwh", "dim_channel"))
+    dim_customer = property(lambda self: self._read("dwh", "dim_customer"))
+    dim_product = property(lambda self: self._read("dwh", "dim_product"))
+    dim_campaign = property(lambda self: self._read("dwh", "dim_campaign"))
+    fact_order = property(lambda self: self._read("dwh", "fact_order"))
+    fact_sales = property(lambda self: self._read("dwh", "fact_sales"))
+    fact_inventory = property(lambda self: self._read("dwh", "fact_inventory"))
+    fact_customer_activity = property(lambda self: self._read("dwh", "fact_customer_activity"))
+    daily_demand = property(lambda self: self._read("mart", "daily_demand"))
