@@ -80,3 +80,31 @@ def test_reports_over_the_stored_warehouse(spark, sf, tmp_dir):
     assert a == b and len(a) > 0
     assert stored.fact_sales.count() == built.fact_sales.count()
     assert quality.fact_reconciliation(stored).collect() == quality.fact_reconciliation(built).collect()
+
+
+def test_csv_round_trip(spark, sf, tmp_dir):
+    from vestis.sources.tables import read_csv_inferred, read_csv_text, read_source
+    import pandas as pd
+    for t in ["store_customers", "store_channels"]:
+        pdf = pd.read_parquet(os.path.join(sf, f"{t}.parquet"))
+        pdf.to_csv(os.path.join(tmp_dir, f"{t}.csv"), index=False)
+    text = read_csv_text(spark, tmp_dir, ["store_customers", "store_channels"])
+    cust = text["store_customers"]
+    assert all(t == "string" for _, t in cust.drop("_pos").dtypes)
+    src = read_source(spark, sf, "store_customers", with_position=False)
+    assert cust.count() == src.count()
+    first = [r["customer_id"] for r in cust.orderBy("_pos").limit(3).collect()]
+    expect = [("" if v is None else str(v)) for v in pd.read_parquet(os.path.join(sf, "store_customers.parquet"))["customer_id"].head(3).astype("Int64")]
+    assert first == expect
+    inferred = read_csv_inferred(spark, tmp_dir, ["store_customers"])["store_customers"]
+    assert dict(inferred.dtypes)["customer_id"] in ("bigint", "int", "double")
+
+
+def test_missing_matrix_and_gaps(spark, sf):
+    from vestis.plans import profiling
+    wh = Warehouse.of(spark, sf)
+    m = profiling.missing_matrix(profiling.missing_profile(wh))
+    assert m.count() == 7 and "customer_id" in m.columns
+    gaps = profiling.largest_gaps(profiling.order_reconciliation(wh), 5).collect()
+    assert len(gaps) <= 5
+    assert [abs(r["amount_diff"]) for r in gaps] == sorted((abs(r["amount_diff"]) for r in gaps), reverse=True)

@@ -70,14 +70,21 @@ def mart_daily_demand(wh: Warehouse, root: str | None = None) -> DataFrame:
 
 def warehouse_refresh(spark: SparkSession, source_dir: str, batch_id: str = raw.DEFAULT_BATCH,
                       loaded_at: dt.datetime = raw.DEFAULT_LOADED_AT, as_of: dt.date | None = None,
-                      checked_at: dt.datetime = q.DEFAULT_CHECKED_AT, root: str | None = None) -> DataFrame:
-    """Raw, staging, warehouse, audit and mart, in that order, replacing every table."""
+                      checked_at: dt.datetime = q.DEFAULT_CHECKED_AT, root: str | None = None,
+                      skip_raw: bool = False, skip_audit: bool = False) -> DataFrame:
+    """Raw, staging, warehouse, audit and mart, in that order, replacing every table.
+
+    ``skip_raw`` keeps the existing raw layer; ``skip_audit`` leaves the audit
+    table as it is. Audit findings never stop the run.
+    """
     check_sources(source_dir)
     wh = Warehouse.of(spark, source_dir, as_of) if as_of else Warehouse.of(spark, source_dir)
-    raw.raw_ingest(spark, source_dir, batch_id, loaded_at, "replace", root)
+    if not skip_raw:
+        raw.raw_ingest(spark, source_dir, batch_id, loaded_at, "replace", root)
     staging_build(wh, root)
     warehouse_build(wh, root)
-    data_quality_audit(wh, checked_at, True, root)
+    if not skip_audit:
+        data_quality_audit(wh, checked_at, True, root)
     mart_daily_demand(wh, root)
     counts = table_row_counts(spark, REFRESH_TABLES)
     return counts.select("layer", "table_name", "row_count")

@@ -75,6 +75,18 @@ def missing_profile(wh: Warehouse) -> DataFrame:
     return rows.select("*", severity(F.col("missing_rate")).alias("severity"), rank.alias("worst_rank"))
 
 
+def missing_matrix(profile: DataFrame) -> DataFrame:
+    """Table x column matrix of missing rates, 0 where a table lacks the column."""
+    cols = sorted({r["column_name"] for r in profile.select("column_name").distinct().collect()})
+    wide = profile.groupBy("table_name").pivot("column_name", cols).agg(F.first("missing_rate"))
+    return wide.fillna(0.0, subset=cols)
+
+
+def worst_missing(profile: DataFrame, k: int = 20) -> DataFrame:
+    """The ``k`` columns with the highest missing rate."""
+    return profile.filter(F.col("worst_rank") <= k).orderBy("worst_rank")
+
+
 def duplicate_profile(wh: Warehouse) -> DataFrame:
     """Rows sharing a natural key (NULL equals NULL), per source table."""
     frames = []
@@ -238,6 +250,11 @@ def reconciliation_summary(rec: DataFrame) -> DataFrame:
                       "total_abs_diff")
 
 
+def largest_gaps(rec: DataFrame, k: int = 20) -> DataFrame:
+    """The ``k`` order rows with the largest absolute reconciliation gap."""
+    return rec.filter(F.col("amount_diff").isNotNull()).orderBy(F.abs("amount_diff").desc(), "sale_id").limit(k)
+
+
 def _line_numbers(wh: Warehouse) -> DataFrame:
     lines = _src(wh, "store_order_lines")
     prods = _src(wh, "store_products").select(

@@ -77,3 +77,47 @@ def read_sources(spark: SparkSession, source_dir: str, names: Iterable[str] = SO
 
 def drop_position(df: DataFrame) -> DataFrame:
     return df.drop(POS) if POS in df.columns else df
+
+
+def csv_path(source_dir: str, name: str) -> str:
+    return os.path.join(source_dir, f"{name}.csv")
+
+
+def read_csv_text(spark: SparkSession, source_dir: str, names: Iterable[str] = SOURCE_TABLES,
+                  with_position: bool = True) -> dict[str, DataFrame]:
+    """CSV extracts with a header, every column read as text.
+
+    Empty fields stay empty strings and ``NA``-like tokens stay literal, so
+    staging sees exactly what was typed. The header decides the columns. Fails
+    once, naming every missing file. The position is (file, split offset,
+    row within the split), which follows the file's row order.
+    """
+    names = list(names)
+    missing = [n for n in names if not _exists(csv_path(source_dir, n))]
+    if missing:
+        raise MissingSourceError(f"missing source files in {source_dir}: {', '.join(missing)}")
+    out = {}
+    for n in names:
+        path = csv_path(source_dir, n)
+        header = spark.read.option("header", True).csv(path).columns
+        schema = ", ".join(f"`{c}` string" for c in header)
+        df = (spark.read.option("header", True).option("nullValue", None).option("emptyValue", "")
+              .option("multiLine", False).schema(schema).csv(path))
+        df = df.fillna("")
+        if with_position:
+            pos = F.struct(F.col("_metadata.file_path").alias("file"),
+                           F.col("_metadata.file_block_start").alias("block"),
+                           F.monotonically_increasing_id().alias("row"))
+            df = df.select(*[F.col(f"`{c}`") for c in df.columns], pos.alias(POS))
+        out[n] = df
+    return out
+
+
+def read_csv_inferred(spark: SparkSession, source_dir: str, names: Iterable[str] = SOURCE_TABLES) -> dict[str, DataFrame]:
+    """CSV extracts with column types inferred and the usual missing-value tokens as NULL (for profiling)."""
+    names = list(names)
+    missing = [n for n in names if not _exists(csv_path(source_dir, n))]
+    if missing:
+        raise MissingSourceError(f"missing source files in {source_dir}: {', '.join(missing)}")
+    return {n: spark.read.option("header", True).option("inferSchema", True).csv(csv_path(source_dir, n))
+            for n in names}
