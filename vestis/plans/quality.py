@@ -259,7 +259,7 @@ def data_quality_audit(wh: Warehouse, checked_at: dt.datetime = DEFAULT_CHECKED_
         tagged = tagged.filter(F.col("issue_count") > 0)
     issue_id = F.row_number().over(Window.orderBy("part", "seq")).cast("bigint")
     return tagged.select(issue_id.alias("issue_id"), *AUDIT_COLUMNS,
-                         F.lit(checked_at).cast("timestamp_ntz").alias("checked_at"))
+                         F.lit(checked_at.isoformat(sep=" ")).cast("timestamp_ntz").alias("checked_at"))
 
 
 def dq_summary(audit: DataFrame) -> DataFrame:

@@ -25,7 +25,7 @@ def to_raw(df: DataFrame, name: str, batch_id: str, loaded_at: dt.datetime) -> D
                    F.col("loaded_at").cast("timestamp_ntz").alias("loaded_at")]
     else:
         lineage = [F.lit(f"{name}.parquet").alias("source_file"),
-                   F.lit(loaded_at).cast("timestamp_ntz").alias("loaded_at")]
+                   F.lit(loaded_at.isoformat(sep=" ")).cast("timestamp_ntz").alias("loaded_at")]
     return df.select(*text, *lineage, F.lit(batch_id).alias("batch_id"))
 
 
