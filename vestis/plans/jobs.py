@@ -320,6 +320,16 @@ def relationship_profile(spark, source_dir) -> DataFrame:
     return pr.relationship_profile(_wh(spark, source_dir))
 
 
+def missing_matrix(spark, source_dir) -> DataFrame:
+    """Table x column matrix of missing rates of the landed sources."""
+    return pr.missing_matrix(pr.missing_profile(_wh(spark, source_dir)))
+
+
+def reconciliation_gaps(spark, source_dir) -> DataFrame:
+    """The twenty landed orders with the largest gap between total and line sum."""
+    return pr.largest_gaps(pr.order_reconciliation(_wh(spark, source_dir)), 20)
+
+
 def grain_validation(spark, source_dir) -> DataFrame:
     """Grain uniqueness of orders, lines and stock."""
     return pr.grain_validation(_wh(spark, source_dir))
