@@ -2,8 +2,8 @@
 
 The reports, audits and models all start from the same staging tables and the
 same star schema. :class:`Warehouse` builds each table once, on first use,
-writes it as Parquet into a folder of its own under the session's shared
-checkpoint folder and reads it back. Later reports then plan against a short
+writes it as Parquet into a build folder of its own under the table store's
+root and reads it back. Later reports then plan against a short
 file scan (with column pruning and filter pushdown) instead of the whole
 lineage, and a lost executor costs a re-read, not a rebuild.
 """
@@ -18,7 +18,6 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from vestis.operators import dimensions, facts, keys, marts, staging
-from vestis.session import checkpoint_dir
 from vestis.sources.tables import SOURCE_TABLES, drop_position, read_sources
 
 _CACHE: dict[tuple, "Warehouse"] = {}
@@ -45,15 +44,24 @@ class Warehouse:
 
     @cached_property
     def work_dir(self) -> str:
-        """This warehouse's own folder for its materialised tables."""
+        """This warehouse's own build folder for its materialised tables.
+
+        It lies under the table store's root (shared storage on a cluster), so
+        a refresh can publish the built dimensions and facts without copying.
+        """
         if self._work_dir:
             return self._work_dir
-        return os.path.join(checkpoint_dir(self.spark), f"vestis-warehouse-{uuid.uuid4().hex}")
+        from vestis.sources.store import store_root
+        return os.path.join(store_root(self.spark), "_builds", f"build-{uuid.uuid4().hex}")
+
+    def location(self, name: str) -> str:
+        """Where the materialised table ``name`` is written."""
+        return os.path.join(self.work_dir, name)
 
     def _keep(self, df: DataFrame, name: str) -> DataFrame:
         """Write ``df`` once as Parquet and continue from the written files."""
         mark = len(keys.PERSISTED)
-        path = os.path.join(self.work_dir, name)
+        path = self.location(name)
         df.write.mode("overwrite").parquet(path)
         keys.release(mark)
         return self.spark.read.parquet(path)

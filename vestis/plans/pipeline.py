@@ -17,9 +17,9 @@ from vestis.plans import profiling as pr
 from vestis.plans import quality as q
 from vestis.plans import segmentation as sg
 from vestis.plans import stats as st
-from vestis.plans.context import DIMENSIONS, FACTS, Warehouse
+from vestis.plans.context import DIMENSIONS, FACTS, StoredWarehouse, Warehouse
 from vestis.sources import raw
-from vestis.sources.store import read_table, table_row_counts, write_table
+from vestis.sources.store import read_table, register_table, table_row_counts, write_table
 from vestis.sources.tables import SOURCE_TABLES, check_sources
 
 STAGING_TABLES = ["stg_customers", "stg_products", "stg_orders", "stg_order_lines", "stg_stock", "stg_campaigns",
@@ -47,9 +47,13 @@ def staging_build(wh: Warehouse, root: str | None = None) -> DataFrame:
 
 
 def warehouse_build(wh: Warehouse, root: str | None = None) -> DataFrame:
-    """Write the six dimensions (geography before customers, channels before campaigns) and four facts."""
+    """Build and publish the six dimensions (geography before customers, channels before campaigns) and four facts.
+
+    Each table is written once, into the warehouse's build folder, and
+    published from there; with an explicit ``root`` it is copied into it.
+    """
     for name in DIMENSIONS + FACTS:
-        write_table(wh.table(name), "dwh", name, "replace", root)
+        publish(wh, "dwh", name, root)
     return table_row_counts(wh.spark, [("dwh", n) for n in DIMENSIONS + FACTS]).select(
         "table_name", "row_count")
 
@@ -64,10 +68,19 @@ def data_quality_audit(wh: Warehouse, checked_at: dt.datetime = q.DEFAULT_CHECKE
 
 def mart_daily_demand(wh: Warehouse, root: str | None = None) -> DataFrame:
     """Publish the daily demand mart as ``mart.daily_demand``."""
-    write_table(wh.daily_demand, "mart", "daily_demand", "replace", root)
+    publish(wh, "mart", "daily_demand", root)
     return read_table(wh.spark, "mart", "daily_demand")
 
 
+def publish(wh: Warehouse, layer: str, name: str, root: str | None = None) -> None:
+    """Make a built warehouse table ``layer.name``, without copying when it can."""
+    df = wh.table(name)
+    if root is None and not isinstance(wh, StoredWarehouse):
+        register_table(wh.spark, layer, name, wh.location(name))
+    else:
+        write_table(df, layer, name, "replace", root)
+
+
 def warehouse_refresh(spark: SparkSession, source_dir: str, batch_id: str = raw.DEFAULT_BATCH,
                       loaded_at: dt.datetime = raw.DEFAULT_LOADED_AT, as_of: dt.date | None = None,
                       checked_at: dt.datetime = q.DEFAULT_CHECKED_AT, root: str | None = None,

@@ -46,6 +46,21 @@ def write_table(df: DataFrame, layer: str, name: str, mode: str = "replace", roo
     return full
 
 
+def register_table(spark: SparkSession, layer: str, name: str, path: str) -> str:
+    """Publish Parquet files already written at ``path`` as ``layer.name`` (replacing it).
+
+    The previous table's catalog entry is dropped (its files are left where
+    they are); no data is copied.
+    """
+    ensure_layer(spark, layer)
+    full = f"`{layer}`.`{name}`"
+    if spark.catalog.tableExists(f"{layer}.{name}"):
+        kind = "VIEW" if _is_view(spark, layer, name) else "TABLE"
+        spark.sql(f"DROP {kind} IF EXISTS {full}")
+    spark.catalog.createTable(f"{layer}.{name}", path=path, source="parquet")
+    return full
+
+
 def _is_view(spark: SparkSession, layer: str, name: str) -> bool:
     if not spark.catalog.tableExists(f"{layer}.{name}"):
         return False
