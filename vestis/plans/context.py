@@ -21,6 +21,8 @@ from vestis.operators import dimensions, facts, keys, marts, staging
 from vestis.sources.tables import SOURCE_TABLES, drop_position, read_sources
 
 _CACHE: dict[tuple, "Warehouse"] = {}
+# Staging tables whose source position is needed (first record per key, first description).
+POSITIONED_STAGING = {"stg_customers", "stg_products", "stg_campaigns", "stg_channels"}
 
 
 class Warehouse:
@@ -77,9 +79,19 @@ class Warehouse:
 
     @cached_property
     def stg(self) -> dict[str, DataFrame]:
-        """Staging tables with their source position, for internal use."""
-        return {name: self._keep(build(self.sources[staging.STAGING_SOURCES[name]]), name)
-                for name, build in staging.BUILDERS.items()}
+        """Staging tables, for internal use.
+
+        The tables whose first records are picked in source order keep their
+        source position; the large order, line and stock tables do not need it
+        and are kept exactly as published.
+        """
+        out = {}
+        for name, build in staging.BUILDERS.items():
+            built = build(self.sources[staging.STAGING_SOURCES[name]])
+            if name not in POSITIONED_STAGING:
+                built = drop_position(built)
+            out[name] = self._keep(built, name)
+        return out
 
     def staging(self, name: str) -> DataFrame:
         """A staging table with exactly its published columns."""

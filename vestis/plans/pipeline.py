@@ -17,7 +17,7 @@ from vestis.plans import profiling as pr
 from vestis.plans import quality as q
 from vestis.plans import segmentation as sg
 from vestis.plans import stats as st
-from vestis.plans.context import DIMENSIONS, FACTS, StoredWarehouse, Warehouse
+from vestis.plans.context import DIMENSIONS, FACTS, POSITIONED_STAGING, StoredWarehouse, Warehouse
 from vestis.sources import raw
 from vestis.sources.store import read_table, register_table, table_row_counts, write_table
 from vestis.sources.tables import SOURCE_TABLES, check_sources
@@ -38,7 +38,11 @@ def staging_build(wh: Warehouse, root: str | None = None) -> DataFrame:
     """Write the seven staging tables; per table: total, valid and invalid rows."""
     frames = []
     for name in STAGING_TABLES:
-        write_table(wh.staging(name), "staging", name, "replace", root)
+        table = wh.staging(name)
+        if name in POSITIONED_STAGING or root is not None or isinstance(wh, StoredWarehouse):
+            write_table(table, "staging", name, "replace", root)
+        else:
+            register_table(wh.spark, "staging", name, wh.location(name))
         t = read_table(wh.spark, "staging", name)
         frames.append(t.agg(F.count(F.lit(1)).alias("total_rows"), F.count_if(F.col("is_valid")).alias("valid_rows"))
                       .select(F.lit(name).alias("table_name"), "total_rows", "valid_rows",
