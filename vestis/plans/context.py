@@ -18,7 +18,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from vestis.operators import dimensions, facts, keys, marts, staging
-from vestis.sources.tables import SOURCE_TABLES, drop_position, read_sources
+from vestis.sources.tables import SOURCE_TABLES, drop_position, read_source, read_sources
 
 _CACHE: dict[tuple, "Warehouse"] = {}
 # Staging tables whose source position is needed (first record per key, first description).
@@ -74,8 +74,15 @@ class Warehouse:
         return read_sources(self.spark, self.source_dir, SOURCE_TABLES)
 
     def source(self, name: str) -> DataFrame:
-        """A source table as landed, without the position column."""
-        return drop_position(self.sources[name])
+        """A source table as landed: a plain scan, for audits and profiles.
+
+        Staging reads the sources spread over the cores for its parsing; the
+        aggregations of audits and profiles combine map-side and need no
+        extra shuffle first.
+        """
+        if name not in self.sources:
+            raise KeyError(name)
+        return read_source(self.spark, self.source_dir, name, with_position=False, spread=False)
 
     @cached_property
     def stg(self) -> dict[str, DataFrame]:
