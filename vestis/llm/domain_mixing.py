@@ -108,8 +108,8 @@ def fit_rates(weighed: DataFrame, target: dict[str, float], keep: str = "good",
     large as it takes to hold the domain ``keep`` once. The squared error of
     each domain's tokens is divided by the tokens it has, with which steps of
     length 1 never overshoot; they end when no share is off by more than
-    ``tolerance``. An unreachable target is met as well as rates of 0 and more
-    allow.
+    ``tolerance``, or moves by a tenth of that. An unreachable target is met as
+    well as rates of 0 and more allow.
     """
     p = [F.col(f"p_{d}") for d in DOMAINS]
     weighed = weighed.withColumn("rate", F.lit(1.0))
@@ -125,7 +125,9 @@ def fit_rates(weighed: DataFrame, target: dict[str, float], keep: str = "good",
         weighed = weighed.withColumn("rate", F.greatest(F.lit(0.0), F.col("rate") - gradient))
         if step % STEPS_PER_TABLE == 0:
             weighed = checkpointed(weighed)
-        now = np.array(weighed.agg(*(F.sum(F.col("tokens") * F.col("rate") * x) for x in p)).first(), float)
+        before, now = now, np.array(weighed.agg(*(F.sum(F.col("tokens") * F.col("rate") * x) for x in p)).first(), float)
+        if np.abs(now - before).max() <= tolerance / 10 * max(wanted.sum(), 1.0):
+            break
     return weighed
 
 
