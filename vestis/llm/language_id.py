@@ -54,7 +54,6 @@ class CrossParser:
             for state, edges in enumerate(automaton.edges):
                 table[state, list(edges)] = [(rows + target) * self.width for target in edges.values()]
             root = rows * self.width
-            table[0][table[0] == 0] = root  # a symbol that the sample lacks is a phrase of its own
             tables.append(table.ravel())
             self.roots.append(root)
             self.phrase_bits.append(np.log2(len(codes) + 2))
@@ -91,6 +90,7 @@ class CrossParser:
         for language, root in enumerate(self.roots):
             state = np.full(len(owner), root, np.int32)
             first = self.table[root:root + self.width]
+            first = np.where(first == 0, root, first)  # a symbol that the sample lacks is a phrase of its own
             count = counts[language]
             for step, n in enumerate(active.tolist()):
                 code = stream[starts[:n] + step]
