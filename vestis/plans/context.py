@@ -44,6 +44,12 @@ class Warehouse:
             wh = _CACHE[key] = cls(spark, source_dir, as_of)
         return wh
 
+    @classmethod
+    def renewed(cls, spark: SparkSession, source_dir: str, as_of: dt.date = dimensions.DEFAULT_AS_OF) -> "Warehouse":
+        """A new shared warehouse, built from the source folder as it is now."""
+        _CACHE.pop((id(spark._jsparkSession), source_dir, as_of), None)
+        return cls.of(spark, source_dir, as_of)
+
     @cached_property
     def work_dir(self) -> str:
         """This warehouse's own build folder for its materialised tables.
@@ -74,15 +80,10 @@ class Warehouse:
         return read_sources(self.spark, self.source_dir, SOURCE_TABLES)
 
     def source(self, name: str) -> DataFrame:
-        """A source table as landed: a plain scan, for audits and profiles.
-
-        Staging reads the sources spread over the cores for its parsing; the
-        aggregations of audits and profiles combine map-side and need no
-        extra shuffle first.
-        """
+        """A source table as landed, for audits and profiles."""
         if name not in self.sources:
             raise KeyError(name)
-        return read_source(self.spark, self.source_dir, name, with_position=False, spread=False)
+        return read_source(self.spark, self.source_dir, name, with_position=False)
 
     @cached_property
     def stg(self) -> dict[str, DataFrame]:

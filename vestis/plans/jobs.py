@@ -154,12 +154,12 @@ def order_lines_stream_staging(spark, source_dir) -> DataFrame:
 
 def staging_build(spark, source_dir) -> DataFrame:
     """Write all staging tables; total, valid and invalid rows per table."""
-    return pl.staging_build(_wh(spark, source_dir))
+    return pl.staging_build(Warehouse.renewed(spark, source_dir))
 
 
 def warehouse_build(spark, source_dir) -> DataFrame:
     """Write the dimensions and facts; row count per table."""
-    return pl.warehouse_build(_wh(spark, source_dir))
+    return pl.warehouse_build(Warehouse.renewed(spark, source_dir))
 
 
 def warehouse_refresh(spark, source_dir) -> DataFrame:
@@ -717,7 +717,9 @@ def churn_roc_auc(spark, source_dir) -> DataFrame:
 
 
 def churn_cross_validation(spark, source_dir) -> DataFrame:
-    """Stratified five-fold AUC."""
+    """Stratified five-fold AUC; no rows where the churn gates fail."""
+    if not pl.churn_gate(_wh(spark, source_dir)):
+        return spark.createDataFrame([], "fold int, auc double, mean_auc double, std_auc double")
     return ch.cross_validation(ch.churn_features(_features(spark, source_dir)))
 
 

@@ -95,7 +95,7 @@ def warehouse_refresh(spark: SparkSession, source_dir: str, batch_id: str = raw.
     table as it is. Audit findings never stop the run.
     """
     check_sources(source_dir)
-    wh = Warehouse.of(spark, source_dir, as_of) if as_of else Warehouse.of(spark, source_dir)
+    wh = Warehouse.renewed(spark, source_dir, as_of) if as_of else Warehouse.renewed(spark, source_dir)
     if not skip_raw:
         raw.raw_ingest(spark, source_dir, batch_id, loaded_at, "replace", root)
     staging_build(wh, root)
@@ -170,14 +170,9 @@ def cluster_spend_tests(labelled: DataFrame) -> DataFrame:
 
 def churn_run(wh: Warehouse, days: int = 60, seed: int = 42, root: str | None = None) -> DataFrame:
     """Gate on feasibility and class sizes, then split, train, evaluate and write the churn outputs."""
-    from vestis.plans import customers as cu
     spark = wh.spark
-    feas = cu.churn_feasibility(wh, days).first()
-    seg = sg.segmentation_of(wh)
-    labels = ch.churn_labels(seg.features, days)
-    gate = bool(labels.first()["gate_passed"])
-    write_table(labels, ANALYTICS_LAYER, "churn_labels", "replace", root)
-    if not (feas["feasible"] and gate):
+    write_table(ch.churn_labels(sg.segmentation_of(wh).features, days), ANALYTICS_LAYER, "churn_labels", "replace", root)
+    if not churn_gate(wh, days):
         return spark.createDataFrame([("churn_model", False, None)], "step string, fitted boolean, auc double")
     model, scored, coef, report, auc = churn_outputs(wh, days, seed)
     write_table(scored, ANALYTICS_LAYER, "churn_scores", "replace", root)
@@ -186,9 +181,23 @@ def churn_run(wh: Warehouse, days: int = 60, seed: int = 42, root: str | None =
     return auc.select(F.lit("churn_model").alias("step"), F.lit(True).alias("fitted"), "auc")
 
 
+def churn_gate(wh: Warehouse, days: int = 60) -> bool:
+    """Whether the sales span and both classes allow a churn model."""
+    from vestis.plans import customers as cu
+    return bool(cu.churn_feasibility(wh, days).first()["feasible"]
+                and ch.churn_labels(sg.segmentation_of(wh).features, days).first()["gate_passed"])
+
+
 def churn_outputs(wh: Warehouse, days: int = 60, seed: int = 42):
-    """(model, scored test rows, coefficients, classification report, AUC row), built once per warehouse."""
+    """(model, scored test rows, coefficients, classification report, AUC row), built once per warehouse.
+
+    Where a gate fails no model is fitted: it is None and the tables have no rows.
+    """
     cached = getattr(wh, "_churn", None)
+    if cached is None and not churn_gate(wh, days):
+        scored = wh.spark.createDataFrame([], "customer_key long, churned boolean, probability double, predicted boolean")
+        coef = wh.spark.createDataFrame([], "feature string, coefficient double, magnitude double")
+        cached = wh._churn = (None, scored, coef, ch.classification_report(scored).limit(0), ch.roc_auc(scored).limit(0))
     if cached is None:
         seg = sg.segmentation_of(wh)
         feats = wh._keep(ch.churn_features(seg.features, days), "churn_features")

@@ -269,7 +269,7 @@ def _line_numbers(wh: Warehouse) -> DataFrame:
         to_percent("discount_percent").alias("discount_percent"), cp.alias("cost_price"),
         gross.alias("gross_amount"), it.alias("net_amount"), (gross - it).alias("discount_amount"),
         cost.alias("cost_amount"), (it - cost).alias("gross_profit"),
-        F.when(it != 0, F.try_divide(it - cost, it)).alias("gross_margin"))
+        F.when(it != 0, F.try_divide((it - cost).cast("double"), it.cast("double"))).alias("gross_margin"))
 
 
 def line_measures_preview(wh: Warehouse) -> DataFrame:
@@ -355,6 +355,9 @@ def histogram(long: DataFrame, bins: int = 30) -> DataFrame:
                      F.when(same, F.col("mx") + 0.5).otherwise(F.col("mx")).alias("hi"))
     width = (F.col("hi") - F.col("lo")) / bins
     b = F.least(F.floor((F.col("value") - F.col("lo")) / width) + 1, F.lit(bins)).cast("int")
+    # Rounding may put a value beside its bin; the edges as returned decide.
+    b = (b + ((b < bins) & (F.col("value") >= F.col("lo") + b * width)).cast("int")
+         - ((b > 1) & (F.col("value") < F.col("lo") + (b - 1) * width)).cast("int"))
     counts = long.join(F.broadcast(rng), "series").select("series", b.alias("bin")).groupBy("series", "bin").agg(
         F.count(F.lit(1)).alias("count"))
     grid = rng.select("series", "lo", "hi", F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin"))

@@ -123,7 +123,7 @@ def chi_square_test(table: DataFrame, a: str = "channel_name", b: str = "is_disc
     tot = table.agg(F.sum(count).alias("__n"), F.count_distinct(a).alias("__r"), F.count_distinct(b).alias("__c"))
     j = table.join(ra, a).join(cb, b).crossJoin(F.broadcast(tot))
     deg = (F.col("__r") - 1) * (F.col("__c") - 1)
-    e = F.col("__ra") * F.col("__cb") / F.col("__n")
+    e = F.col("__ra").cast("double") * F.col("__cb") / F.col("__n")
     gap = F.abs(F.col(count) - e)
     corr = F.when(deg == 1, F.least(F.lit(0.5), gap)).otherwise(F.lit(0.0))
     j = j.withColumn("__term", F.when(e > 0, (gap - corr) * (gap - corr) / e).otherwise(F.lit(0.0)))
@@ -152,7 +152,7 @@ def skewness_screen(features: DataFrame, cols: list[str] = FEATURES, threshold:
         F.count(F.lit(1)).alias("n"),
         F.avg(F.pow(F.col("value") - F.col("mu"), 2)).alias("m2"),
         F.avg(F.pow(F.col("value") - F.col("mu"), 3)).alias("m3"))
-    n = F.col("n")
+    n = F.col("n").cast("double")
     ok = (n >= 3) & (F.col("m2") > 0)
     g1 = F.col("m3") / F.pow(F.col("m2"), 1.5)
     sk = F.when(ok, g1 * F.sqrt(n * (n - 1)) / (n - 2))
