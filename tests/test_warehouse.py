@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from vestis.plans import quality
+from vestis.plans import customers, inventory, quality, sales
 from vestis.plans.context import Warehouse
 from vestis.operators import facts
 
@@ -164,3 +164,38 @@ def test_results_do_not_depend_on_partitions(spark, shop):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "4")
     assert sorted(a) == sorted(b)
+
+
+def test_customers_by_order_count_and_cohorts(wh):
+    assert [tuple(r) for r in customers.customers_by_order_count(wh).collect()] == [(1, 3, 100.0, 100.0)]
+    got = {(r["cohort_month"].isoformat(), r["months_since_signup"]): (r["active_customers"], r["orders"], float(r["revenue"]))
+           for r in customers.sales_cohorts(wh).collect()}
+    assert got == {("2024-01-01", 0): (0, 0, 0.0), ("2024-01-01", 14): (1, 1, 150.0), ("2024-03-01", 0): (0, 0, 0.0),
+                   ("2024-03-01", 12): (1, 1, 0.0), ("2025-04-01", 0): (0, 0, 0.0), ("2025-04-01", -1): (1, 1, 80.02)}
+
+
+def test_stock_coverage_counts_the_days_before(wh):
+    row = inventory.stock_coverage(wh, dt.date(2025, 3, 11)).first()
+    assert (row["stock_quantity"], row["units_sold"], row["coverage_days"], row["is_low"]) == (7, 3, 210.0, True)
+    assert inventory.stock_coverage(wh).first()["coverage_days"] is None
+
+
+def test_products_bought_together(wh):
+    assert [tuple(r) for r in sales.products_bought_together(wh.staging("stg_order_lines")).collect()] == [(10, 11, 1, 1, 2, 1.0)]
+
+
+def test_dashboard_totals(wh):
+    kpis = {(r["month"] and r["month"].isoformat(), r["country"]): r for r in sales.dashboard_kpis(wh).collect()}
+    total = kpis[None, None]
+    assert (float(total["revenue"]), total["quantity"], total["active_customers"], total["products_sold"]) == (180.0, 4, 2, 1)
+    assert (total["orders"], total["new_customers"]) == (3, 4)
+    assert kpis["2025-03-01", "Germany"]["revenue"] == 0 and kpis["2025-03-01", "Germany"]["margin"] is None
+
+
+def test_quarantine_names_every_error(wh):
+    errors = {name: sorted(r["errors"] for r in quality.quarantined(wh, name).collect()) for name in quality.RECORD_IDS}
+    assert errors["stg_customers"] == ["invalid customer_id; invalid signup_date"]
+    assert errors["stg_orders"] == ["customer_id not found in stg_customers"]
+    assert errors["stg_order_lines"] == ["quantity <= 0"]
+    assert errors["stg_stock"] == ["stock_quantity < 0"]
+    assert errors["stg_channels"] == []

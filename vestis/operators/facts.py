@@ -92,16 +92,16 @@ def fact_sales(stg: dict[str, DataFrame], customer: DataFrame, product: DataFram
          .join(channel.select(F.col("channel_name").alias("channel"), "channel_key"), "channel"))
     j = attribute_lines(j, campaigns, channel)
     q = F.col("quantity")
-    gross = (q * F.col("original_price")).cast(AMOUNT)
-    net = F.col("item_total").cast(AMOUNT)
-    cost = (q * F.col("cost_price")).cast(AMOUNT)
+    gross = (q * F.col("original_price")).try_cast(AMOUNT)
+    net = F.col("item_total").try_cast(AMOUNT)
+    cost = (q * F.col("cost_price")).try_cast(AMOUNT)
     measured = j.select(
         "item_id", "sale_id", date_key("sale_date").alias("sale_date_key"), "customer_key", "product_key",
         "channel_key", "campaign_key", "quantity", "original_price", "unit_price",
         gross.alias("gross_amount"), net.alias("net_amount"),
-        (gross - net).cast(AMOUNT).alias("discount_amount"),
+        (gross - net).try_cast(AMOUNT).alias("discount_amount"),
         "discount_percent", cost.alias("cost_amount"),
-        (net - cost).cast(AMOUNT).alias("gross_profit"),
+        (net - cost).try_cast(AMOUNT).alias("gross_profit"),
         "is_discounted",
     )
     keyed = dense_index(measured, "sales_key")
@@ -118,8 +118,8 @@ def fact_inventory(stg: dict[str, DataFrame], product: DataFrame, geography: Dat
     s = F.col("stock_quantity")
     measured = j.select(
         date_key(F.lit(as_of)).alias("snapshot_date_key"), "product_key", "geography_key", "stock_quantity",
-        (s * F.col("cost_price")).cast(AMOUNT).alias("stock_value_at_cost"),
-        (s * F.col("catalog_price")).cast(AMOUNT).alias("stock_value_at_catalog"),
+        (s * F.col("cost_price")).try_cast(AMOUNT).alias("stock_value_at_cost"),
+        (s * F.col("catalog_price")).try_cast(AMOUNT).alias("stock_value_at_catalog"),
     )
     keyed = dense_index(measured, "inventory_key")
     return keyed.select("inventory_key", *measured.columns)

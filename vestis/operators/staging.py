@@ -66,7 +66,7 @@ def _finish(typed: DataFrame, name: str, rules) -> DataFrame:
 def stg_customers(src: DataFrame) -> DataFrame:
     """Customers: country title-cased, ISO signup date; three rules."""
     t = src.select(
-        F.col("customer_id").cast("bigint").alias("customer_id"),
+        F.col("customer_id").try_cast("bigint").alias("customer_id"),
         clean_text("country", "title").alias("country"),
         clean_text("age_range").alias("age_range"),
         to_date_iso("signup_date").alias("signup_date"),
@@ -82,7 +82,7 @@ def stg_customers(src: DataFrame) -> DataFrame:
 def stg_products(src: DataFrame) -> DataFrame:
     """Products: attributes title-cased, size upper-cased, prices as money; five rules."""
     t = src.select(
-        F.col("product_id").cast("bigint").alias("product_id"),
+        F.col("product_id").try_cast("bigint").alias("product_id"),
         clean_text("product_name").alias("product_name"),
         clean_text("category", "title").alias("category"),
         clean_text("brand", "title").alias("brand"),
@@ -105,12 +105,12 @@ def stg_products(src: DataFrame) -> DataFrame:
 def stg_orders(src: DataFrame) -> DataFrame:
     """Order headers: channel case kept, flag parsed, total as money; seven rules."""
     t = src.select(
-        F.col("sale_id").cast("bigint").alias("sale_id"),
+        F.col("sale_id").try_cast("bigint").alias("sale_id"),
         clean_text("channel").alias("channel"),
         to_flag("discounted").alias("is_discounted"),
         to_money("total_amount", 14).alias("total_amount"),
         to_date_iso("sale_date").alias("sale_date"),
-        F.col("customer_id").cast("bigint").alias("customer_id"),
+        F.col("customer_id").try_cast("bigint").alias("customer_id"),
         clean_text("country", "title").alias("country"),
         *_lineage(src),
         *_carry(src),
@@ -129,9 +129,9 @@ def stg_orders(src: DataFrame) -> DataFrame:
 def stg_order_lines(src: DataFrame) -> DataFrame:
     """Order lines: quantity, money, percent and flag parsed; eleven rules."""
     t = src.select(
-        F.col("item_id").cast("bigint").alias("item_id"),
-        F.col("sale_id").cast("bigint").alias("sale_id"),
-        F.col("product_id").cast("bigint").alias("product_id"),
+        F.col("item_id").try_cast("bigint").alias("item_id"),
+        F.col("sale_id").try_cast("bigint").alias("sale_id"),
+        F.col("product_id").try_cast("bigint").alias("product_id"),
         to_integer("quantity").alias("quantity"),
         to_money("original_price").alias("original_price"),
         to_money("unit_price").alias("unit_price"),
@@ -164,7 +164,7 @@ def stg_stock(src: DataFrame) -> DataFrame:
     """Stock rows: country title-cased, quantity as integer; zero stock is valid."""
     t = src.select(
         clean_text("country", "title").alias("country"),
-        F.col("product_id").cast("bigint").alias("product_id"),
+        F.col("product_id").try_cast("bigint").alias("product_id"),
         to_integer("stock_quantity").alias("stock_quantity"),
         *_carry(src),
     )
@@ -180,7 +180,7 @@ def stg_campaigns(src: DataFrame) -> DataFrame:
     number = to_number(F.regexp_replace(F.col("discount_value").cast("string"), "%", ""))
     dtype = clean_text("discount_type", "title")
     t = src.select(
-        F.col("campaign_id").cast("bigint").alias("campaign_id"),
+        F.col("campaign_id").try_cast("bigint").alias("campaign_id"),
         clean_text("campaign_name").alias("campaign_name"),
         to_date_iso("start_date").alias("start_date"),
         to_date_iso("end_date").alias("end_date"),

@@ -116,3 +116,36 @@ def pareto_curve(features: DataFrame, pct: float = 80.0) -> DataFrame:
     return (j.crossJoin(F.broadcast(cut))
             .withColumn("is_cutoff", F.coalesce(F.col("position") == F.col("__cut"), F.lit(False)))
             .drop("__cut"))
+
+
+def customers_by_order_count(wh: Warehouse) -> DataFrame:
+    """How many customers placed one order, two orders and so on, with their cumulative share."""
+    per = wh.fact_order.groupBy("customer_key").agg(F.count(F.lit(1)).alias("order_count"))
+    counts = per.groupBy("order_count").agg(F.count(F.lit(1)).alias("customers"))
+    total = per.agg(F.count(F.lit(1)).alias("total"))
+    summed = running_sum(counts, "customers", "up_to", ["order_count"]).crossJoin(F.broadcast(total))
+    return summed.select("order_count", "customers", (100 * ratio("customers", "total")).alias("customer_pct"),
+                         (100 * ratio("up_to", "total")).alias("cumulative_pct"))
+
+
+def sales_cohorts(wh: Warehouse) -> DataFrame:
+    """Customers by signup month with their orders and revenue by months since signup.
+
+    Orders from before the signup month keep a negative number; month 0 is
+    always there, with zeros where nobody bought.
+    """
+    cohort = wh.dim_customer.select("customer_key", F.trunc("signup_date", "month").alias("cohort_month"))
+    sizes = cohort.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_customers"))
+    monthly = orders_with_dates(wh).groupBy("customer_key", F.trunc("sale_date", "month").alias("sale_month")).agg(
+        F.count(F.lit(1)).alias("orders"), F.sum("total_amount").alias("revenue"))
+    since = F.months_between("sale_month", "cohort_month").cast("int")
+    bought = monthly.join(cohort, "customer_key").select(
+        "cohort_month", since.alias("months_since_signup"), F.lit(1).alias("active"), "orders", "revenue")
+    first = sizes.select("cohort_month", F.lit(0).alias("months_since_signup"), F.lit(0).alias("active"),
+                         F.lit(0).cast("bigint").alias("orders"), F.lit(0).cast(SUM).alias("revenue"))
+    per = bought.unionByName(first).groupBy("cohort_month", "months_since_signup").agg(
+        F.sum("active").alias("active_customers"), F.sum("orders").alias("orders"),
+        F.sum("revenue").cast(SUM).alias("revenue"))
+    return per.join(sizes, "cohort_month").select(
+        "cohort_month", "months_since_signup", "cohort_customers", "active_customers", "orders", "revenue",
+        (100 * ratio("active_customers", "cohort_customers")).alias("retention_pct"))

@@ -7,9 +7,12 @@ meet only on shared dimension keys.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from vestis.operators.dimensions import DEFAULT_AS_OF
 from vestis.operators.keys import dense_index
 from vestis.plans.context import Warehouse
 from vestis.plans.sales import SUM, quadrant_labels, ratio
@@ -118,3 +121,20 @@ def sales_inventory_drill_across(wh: Warehouse) -> DataFrame:
     return j.select("full_date", "product_id", "country",
                     F.coalesce("sold_quantity", F.lit(0)).cast("bigint").alias("sold_quantity"),
                     F.coalesce("stock_quantity", F.lit(0)).cast("bigint").alias("stock_quantity"))
+
+
+def stock_coverage(wh: Warehouse, as_of: dt.date = DEFAULT_AS_OF, days: int = 90, threshold: int = 10) -> DataFrame:
+    """Days that each product's stock in a country lasts at the sales of the ``days`` before ``as_of``."""
+    recent = F.col("sale_date_key").between(F.lit(int(f"{as_of - dt.timedelta(days):%Y%m%d}")),
+                                            F.lit(int(f"{as_of - dt.timedelta(1):%Y%m%d}")))
+    sold = (wh.fact_sales.filter(recent).groupBy("product_key", "customer_key").agg(F.sum("quantity").alias("units"))
+            .join(wh.dim_customer.select("customer_key", "geography_key"), "customer_key")
+            .groupBy("product_key", "geography_key").agg(F.sum("units").alias("units_sold")))
+    stock = wh.fact_inventory.groupBy("product_key", "geography_key").agg(F.max("stock_quantity").alias("stock_quantity"))
+    j = (stock.join(sold, ["product_key", "geography_key"], "left")
+         .join(wh.dim_product.select("product_key", "product_id"), "product_key")
+         .join(wh.dim_geography.select("geography_key", "country"), "geography_key"))
+    units = F.coalesce("units_sold", F.lit(0)).cast("bigint")
+    return j.select("product_id", "country", "stock_quantity", units.alias("units_sold"),
+                    ratio(F.col("stock_quantity") * days, units).alias("coverage_days"),
+                    (F.col("stock_quantity") < threshold).alias("is_low"))

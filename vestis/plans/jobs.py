@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from vestis.operators import facts
 from vestis.plans import churn as ch
 from vestis.plans import customers as cu
+from vestis.plans import history as hi
 from vestis.plans import inventory as inv
 from vestis.plans import pipeline as pl
 from vestis.plans import profiling as pr
@@ -27,6 +28,7 @@ from vestis.sources import raw
 from vestis.sources.incremental import IncrementalLoader
 from vestis.sources.store import catalog_inventory as list_catalog
 from vestis.sources.store import table_row_counts as count_tables
+from vestis.sources.tables import read_source
 from vestis.streaming import order_lines as stream
 
 
@@ -726,3 +728,49 @@ def churn_cross_validation(spark, source_dir) -> DataFrame:
 def churn_coefficients(spark, source_dir) -> DataFrame:
     """Churn model coefficients by magnitude."""
     return pl.churn_outputs(_wh(spark, source_dir))[2]
+
+
+# history, cohorts, baskets and follow-up
+def customer_history(spark, source_dir) -> DataFrame:
+    """Versions of customer attributes across the master extracts."""
+    return pl.master_history(hi.customer_history(read_source(spark, source_dir, "store_customer_loads", False)), "customers")
+
+
+def product_history(spark, source_dir) -> DataFrame:
+    """Versions of product attributes and prices across the catalogue extracts."""
+    return pl.master_history(hi.product_history(read_source(spark, source_dir, "store_product_loads", False)), "products")
+
+
+def profit_at_sale_cost(spark, source_dir) -> DataFrame:
+    """Monthly profit per category at the cost on the day of sale, beside today's."""
+    return hi.profit_at_sale_cost(_wh(spark, source_dir).staging("stg_order_lines"), product_history(spark, source_dir))
+
+
+def sales_cohorts(spark, source_dir) -> DataFrame:
+    """Signup cohorts with orders and revenue by months since signup."""
+    return pl.sales_cohorts(_wh(spark, source_dir))
+
+
+def customers_by_order_count(spark, source_dir) -> DataFrame:
+    """Customers with one order, two orders and so on."""
+    return cu.customers_by_order_count(_wh(spark, source_dir))
+
+
+def products_bought_together(spark, source_dir) -> DataFrame:
+    """Product pairs that share orders, with their lift."""
+    return sa.products_bought_together(_wh(spark, source_dir).staging("stg_order_lines"))
+
+
+def dashboard_kpis(spark, source_dir) -> DataFrame:
+    """Figures per month and country with all totals."""
+    return sa.dashboard_kpis(_wh(spark, source_dir))
+
+
+def stock_coverage(spark, source_dir) -> DataFrame:
+    """Days that stock lasts at its recent rate of sale."""
+    return inv.stock_coverage(_wh(spark, source_dir))
+
+
+def quarantine_rows(spark, source_dir) -> DataFrame:
+    """Invalid and orphaned staging rows with their errors."""
+    return pl.quarantine_rows(_wh(spark, source_dir))

@@ -12,7 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vestis.functions.checks import union_all
+from vestis.functions.parse import profile_value
+from vestis.operators.staging import BUILDERS, STAGING_SOURCES
 from vestis.plans import churn as ch
+from vestis.plans import customers as cu
+from vestis.plans import history as hi
 from vestis.plans import profiling as pr
 from vestis.plans import quality as q
 from vestis.plans import segmentation as sg
@@ -20,7 +24,7 @@ from vestis.plans import stats as st
 from vestis.plans.context import DIMENSIONS, FACTS, POSITIONED_STAGING, StoredWarehouse, Warehouse
 from vestis.sources import raw
 from vestis.sources.store import read_table, register_table, table_row_counts, write_table
-from vestis.sources.tables import SOURCE_TABLES, check_sources
+from vestis.sources.tables import SOURCE_TABLES, check_sources, column_types, read_csv_text
 
 STAGING_TABLES = ["stg_customers", "stg_products", "stg_orders", "stg_order_lines", "stg_stock", "stg_campaigns",
                   "stg_channels"]
@@ -28,6 +32,9 @@ STAGING_TABLES = ["stg_customers", "stg_products", "stg_orders", "stg_order_line
 # from the four warehouse layers.
 PROFILING_LAYER = "profiling"
 ANALYTICS_LAYER = "analytics"
+# Rows set aside for follow-up, and versions of the masters.
+QUARANTINE_LAYER = "quarantine"
+HISTORY_LAYER = "history"
 # The 26 tables a full refresh writes, by layer.
 REFRESH_TABLES = ([("raw", n) for n in SOURCE_TABLES] + [("staging", n) for n in STAGING_TABLES]
                   + [("staging", "data_quality_issues")] + [("dwh", n) for n in DIMENSIONS + FACTS]
@@ -183,7 +190,6 @@ def churn_run(wh: Warehouse, days: int = 60, seed: int = 42, root: str | None =
 
 def churn_gate(wh: Warehouse, days: int = 60) -> bool:
     """Whether the sales span and both classes allow a churn model."""
-    from vestis.plans import customers as cu
     return bool(cu.churn_feasibility(wh, days).first()["feasible"]
                 and ch.churn_labels(sg.segmentation_of(wh).features, days).first()["gate_passed"])
 
@@ -207,3 +213,45 @@ def churn_outputs(wh: Warehouse, days: int = 60, seed: int = 42):
         cached = (model, scored, ch.churn_coefficients(model), ch.classification_report(scored), ch.roc_auc(scored))
         wh._churn = cached
     return cached
+
+
+def quarantine_rows(wh: Warehouse, root: str | None = None) -> DataFrame:
+    """Write one quarantine table per staging table and list all their rows with their errors."""
+    listed = []
+    for name in STAGING_TABLES:
+        write_table(q.quarantined(wh, name), QUARANTINE_LAYER, name, "replace", root)
+        rows = read_table(wh.spark, QUARANTINE_LAYER, name)
+        source = F.col("source_file") if "source_file" in rows.columns else F.lit(None).cast("string")
+        listed.append(rows.select(F.lit(name).alias("table_name"), F.col(q.RECORD_IDS[name]).cast("string").alias("record_id"),
+                                  source.alias("source_file"), "errors"))
+    return union_all(listed)
+
+
+def sales_cohorts(wh: Warehouse, root: str | None = None) -> DataFrame:
+    """Publish the signup cohorts as ``mart.customer_cohort``."""
+    write_table(cu.sales_cohorts(wh), "mart", "customer_cohort", "replace", root)
+    return read_table(wh.spark, "mart", "customer_cohort")
+
+
+def master_history(history: DataFrame, name: str, root: str | None = None) -> DataFrame:
+    """Write a customer or product history, which later loads can update, and return its versions."""
+    write_table(history, HISTORY_LAYER, name, "replace", root)
+    return read_table(history.sparkSession, HISTORY_LAYER, name).drop(hi.SEEN)
+
+
+def csv_staging(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Write all seven staging tables from CSV files and return the staged products."""
+    for source, rows in read_csv_text(spark, folder, with_position=False).items():
+        name = next(n for n, s in STAGING_SOURCES.items() if s == source)
+        write_table(BUILDERS[name](rows), "staging", name, "replace", root)
+    return read_table(spark, "staging", "stg_products")
+
+
+def csv_column_types(spark: SparkSession, folder: str) -> DataFrame:
+    """Type and missing values of every column of the CSV files, without the load's own columns."""
+    frames = []
+    for name, rows in read_csv_text(spark, folder, with_position=False).items():
+        values = [profile_value(F.col(f"`{c}`")).alias(c) for c in rows.columns if c not in ("source_file", "loaded_at")]
+        frames.append(column_types(rows.select(*values)).select(F.lit(name).alias("table_name"), "column_name", "position",
+                                                                "data_type", "missing_count"))
+    return union_all(frames)

@@ -390,3 +390,27 @@ def campaign_coverage(wh: Warehouse) -> DataFrame:
                             F.count(F.lit(1)).alias("all_lines"))
     return agg.select("lines_with_campaign", "all_lines",
                       F.try_divide(F.col("lines_with_campaign").cast("double"), F.col("all_lines")).alias("coverage_rate"))
+
+
+# What identifies a row of each staging table.
+RECORD_IDS = {"stg_customers": "customer_id", "stg_products": "product_id", "stg_orders": "sale_id",
+              "stg_order_lines": "item_id", "stg_stock": "product_id", "stg_campaigns": "campaign_id",
+              "stg_channels": "channel"}
+
+
+def quarantined(wh: Warehouse, name: str) -> DataFrame:
+    """Rows of a staging table that are invalid or hold an orphan key, with all columns and their ``errors``.
+
+    The orphan keys are found among the distinct keys, so a frequent key is
+    looked up once, and only they are joined back to the rows.
+    """
+    rows, messages = wh.staging(name), [F.when(F.col("validation_errors") != "", F.col("validation_errors"))]
+    columns = rows.columns
+    for i, (child, key, parent, parent_key) in enumerate(ORPHAN_RULES):
+        if child != name:
+            continue
+        known = wh.staging(parent).select(F.col(parent_key).alias(key))
+        lost = wh.staging(name).select(key).filter(F.col(key).isNotNull()).distinct().join(known, key, "left_anti")
+        rows = rows.join(lost.withColumn(f"__lost{i}", F.lit(True)), key, "left")
+        messages.append(F.when(F.col(f"__lost{i}"), F.lit(f"{key} not found in {parent}")))
+    return rows.withColumn("errors", F.concat_ws("; ", *messages)).filter(F.col("errors") != "").select(*columns, "errors")

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from vestis.functions.rules import valid_rows
 from vestis.operators.keys import dense_index
 from vestis.plans.context import Warehouse
 
@@ -239,3 +240,59 @@ def warehouse_kpis(wh: Warehouse) -> DataFrame:
              ("Inventory Quantity", "h")]
     return row.select(F.explode(F.array(*[F.struct(F.lit(n).alias("kpi"), F.col(c).alias("value"))
                                           for n, c in names])).alias("x")).select("x.kpi", "x.value")
+
+
+def products_bought_together(lines: DataFrame) -> DataFrame:
+    """Pairs of products in the same order and how much more often than by chance.
+
+    ``lines`` are staged order lines; an order counts a product once.
+    """
+    held = valid_rows(lines).select("sale_id", "product_id").distinct()
+    orders = held.groupBy("product_id").agg(F.count(F.lit(1)).alias("n"))
+    total = held.agg(F.count_distinct("sale_id").alias("total"))
+    a, b = (held.withColumnRenamed("product_id", name) for name in ("product_a", "product_b"))
+    together = (a.join(b, "sale_id").filter("product_a < product_b").groupBy("product_a", "product_b")
+                .agg(F.count(F.lit(1)).alias("orders_together")))
+    j = (together.join(orders.select(F.col("product_id").alias("product_a"), F.col("n").alias("orders_a")), "product_a")
+         .join(orders.select(F.col("product_id").alias("product_b"), F.col("n").alias("orders_b")), "product_b")
+         .crossJoin(F.broadcast(total)))
+    chance = F.col("orders_a").cast("double") * F.col("orders_b")
+    return j.select("product_a", "product_b", "orders_together", "orders_a", "orders_b",
+                    (F.col("orders_together").cast("double") * F.col("total") / chance).alias("lift"))
+
+
+def dashboard_kpis(wh: Warehouse) -> DataFrame:
+    """Sales, orders and customers per month and country, with totals over either and both.
+
+    The key that a total spans is NULL. Sums are added up from the months and
+    countries; customers and products are counted anew for every total.
+    """
+    keys = ["month", "country"]
+    months = wh.dim_date.select("date_key", F.trunc("full_date", "month").alias("month"))
+    countries = wh.dim_customer.select("customer_key", "geography_key").join(
+        wh.dim_geography.select("geography_key", "country"), "geography_key").select("customer_key", "country")
+
+    def placed(fact: DataFrame, day: str) -> DataFrame:
+        return fact.join(months, fact[day] == months["date_key"]).join(countries, "customer_key")
+
+    sales = placed(wh.fact_sales, "sale_date_key")
+    sums = [
+        sales.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in ("net_amount", "quantity", "discount_amount", "gross_amount",
+                                                               "gross_profit")]),
+        placed(wh.fact_order, "sale_date_key").groupBy(*keys).agg(F.sum("order_count").alias("orders"),
+                                                                  F.sum("total_amount").alias("total_amount")),
+        placed(wh.fact_customer_activity, "activity_date_key").groupBy(*keys).agg(F.sum("signup_count").alias("new_customers")),
+    ]
+    counts = [sales.select(*keys, key).distinct().cube(*keys).agg(F.count_distinct(key).alias(name))
+              for key, name in (("customer_key", "active_customers"), ("product_key", "products_sold"))]
+    totals = [s.cube(*keys).agg(*[F.sum(c).alias(c) for c in s.columns if c not in keys]) for s in sums]
+    parts = totals[0]
+    for part in totals[1:] + counts:
+        parts = parts.unionByName(part, allowMissingColumns=True)
+    k = parts.groupBy(*keys).agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in parts.columns if c not in keys])
+    whole = lambda c: F.col(c).cast("bigint").alias(c)
+    return k.select(
+        *keys, F.col("net_amount").cast(SUM).alias("revenue"), whole("quantity"),
+        ratio("discount_amount", "gross_amount").alias("discount_rate"), ratio("gross_profit", "net_amount").alias("margin"),
+        whole("active_customers"), whole("products_sold"), whole("orders"),
+        ratio("total_amount", "orders").alias("avg_order_value"), whole("new_customers"))

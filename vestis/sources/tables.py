@@ -14,6 +14,8 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vestis.functions.parse import profile_value
+
 # The seven source tables, in load order.
 SOURCE_TABLES = [
     "store_customers",
@@ -44,9 +46,10 @@ def check_sources(source_dir: str, names: Iterable[str] = SOURCE_TABLES) -> None
 
 
 def _exists(path: str) -> bool:
-    if "://" in path and not path.startswith("file:"):
-        return True
-    return os.path.exists(path.removeprefix("file:"))
+    """Whether a path exists on the file system that Spark would read it from."""
+    spark = SparkSession.active()
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsc.hadoopConfiguration()).exists(place)
 
 
 def read_source(spark: SparkSession, source_dir: str, name: str, with_position: bool = True) -> DataFrame:
@@ -78,8 +81,10 @@ def read_csv_text(spark: SparkSession, source_dir: str, names: Iterable[str] = S
     """CSV extracts with a header, every column read as text.
 
     Empty fields stay empty strings and ``NA``-like tokens stay literal, so
-    staging sees exactly what was typed. The header decides the columns. Fails
-    once, naming every missing file. The position is (file, split offset,
+    staging sees exactly what was typed. Quoted fields may hold commas, doubled
+    quotes and line breaks, so a file is read by one task: land large tables as
+    folders of many files. The header decides the columns. Fails once, naming
+    every missing file. The position is (file, split offset,
     row within the split), which follows the file's row order.
     """
     names = list(names)
@@ -89,10 +94,10 @@ def read_csv_text(spark: SparkSession, source_dir: str, names: Iterable[str] = S
     out = {}
     for n in names:
         path = csv_path(source_dir, n)
-        header = spark.read.option("header", True).csv(path).columns
+        header = spark.read.option("header", True).option("escape", '"').csv(path).columns
         schema = ", ".join(f"`{c}` string" for c in header)
         df = (spark.read.option("header", True).option("nullValue", None).option("emptyValue", "")
-              .option("multiLine", False).schema(schema).csv(path))
+              .option("escape", '"').option("multiLine", True).schema(schema).csv(path))
         df = df.fillna("")
         if with_position:
             pos = F.struct(F.col("_metadata.file_path").alias("file"),
@@ -109,5 +114,31 @@ def read_csv_inferred(spark: SparkSession, source_dir: str, names: Iterable[str]
     missing = [n for n in names if not _exists(csv_path(source_dir, n))]
     if missing:
         raise MissingSourceError(f"missing source files in {source_dir}: {', '.join(missing)}")
-    return {n: spark.read.option("header", True).option("inferSchema", True).csv(csv_path(source_dir, n))
-            for n in names}
+    texts = {n: df.select(*[profile_value(F.col(f"`{c}`")).alias(c) for c in df.columns])
+             for n, df in read_csv_text(spark, source_dir, names, with_position=False).items()}
+    return {n: df.select(*[F.trim(F.col(f"`{r.column_name}`")).cast(r.data_type).alias(r.column_name) if r.data_type != "string"
+                           else F.col(f"`{r.column_name}`") for r in column_types(df).orderBy("position").collect()])
+            for n, df in texts.items()}
+
+
+def column_types(df: DataFrame) -> DataFrame:
+    """Per text column: its position, its type by all values that are not NULL, and its missing values.
+
+    A column is ``bigint`` if each value is an integer of 64 bits, ``double``
+    if each is a plain number, else ``string``; white space around a value
+    does not count.
+    """
+    def kind(value):
+        whole = F.coalesce(value.rlike("^-?[0-9]+$") & value.try_cast("bigint").isNotNull(), F.lit(False))
+        number = value.rlike(r"^-?[0-9]+(\.[0-9]+)?$")
+        return F.when(value.isNull(), 0).when(whole, 1).when(number, 2).otherwise(3)
+
+    values = {c: F.regexp_replace(F.col(f"`{c}`"), r"^\s+|\s+$", "") for c in df.columns}
+    found = df.agg(*[F.struct(F.lit(c).alias("column_name"), F.lit(i).cast("int").alias("position"),
+                              F.coalesce(F.max(kind(v)), F.lit(0)).alias("kind"),
+                              F.count_if(v.isNull()).alias("missing_count")).alias(f"c{i}")
+                     for i, (c, v) in enumerate(values.items(), start=1)])
+    rows = found.select(F.inline(F.array(*found.columns)))
+    return rows.select("column_name", "position",
+                       F.when(F.col("kind") == 1, "bigint").when(F.col("kind") == 2, "double").otherwise("string").alias("data_type"),
+                       "missing_count")
