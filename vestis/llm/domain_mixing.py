@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vestis.llm.ngrams import class_counts, labelled_sample, log_ratios, weigh
+from vestis.llm.ngrams import class_counts, labelled_sample, log_ratios, sliced, weigh
 from vestis.llm.storage import checkpointed
 
 BITS = 18
@@ -71,7 +71,7 @@ def learn_domains(docs: DataFrame, labels: DataFrame, labelled: int = 20_000) ->
 def _plain_documents(docs: DataFrame, classes: dict[object, int], classifier: DomainClassifier) -> np.ndarray:
     """How many labelled documents of each domain have no n-gram that tells domains apart."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in sliced(batches):
             plain = [classes[i] - 1 for i, text in zip(batch["doc_id"].to_pylist(), batch["text"], strict=True)
                      if i in classes and not classifier.evidence(text.as_py()).any()]
             yield pa.RecordBatch.from_arrays([pa.array(plain, pa.int64())], ["domain"])
@@ -89,7 +89,7 @@ def with_posteriors(docs: DataFrame, classifier: DomainClassifier) -> DataFrame:
     docs = docs.drop(*names)
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in sliced(batches):
             texts = [t.encode() if t else b"" for t in batch["text"].to_pylist()]
             tokens = pa.array([len(t.split()) + 1 for t in texts], pa.int64())
             shares = np.array([classifier.posterior(t) for t in texts]).reshape(-1, len(DOMAINS))

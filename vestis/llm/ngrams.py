@@ -17,10 +17,19 @@ MIX = np.uint32(0x9E3779B1)
 STUCK = np.uint32(1)
 #: Documents at the expected rate that every bucket is given, so that rare n-grams weigh little.
 PRIOR = 50.0
+#: Documents that a task has in memory as Python objects at a time.
+DOCUMENTS = 500
 #: Standard deviations from the expected count at which an n-gram tells something.
 CLEAR = 5.0
 
 
+def sliced(batches: Iterator[pa.RecordBatch], documents: int = DOCUMENTS) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batches``, at most ``documents`` at a time."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, documents):
+            yield batch.slice(start, documents)
+
+
 def buckets(text: bytes | None, bits: int) -> np.ndarray:
     """Hash buckets of the words, word pairs and runs of marks in a text; null counts as empty.
 
@@ -82,7 +91,7 @@ def class_counts(docs: DataFrame, classes: dict[object, int], bits: int, whole:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros((rows, width), np.int64)
-        for batch in batches:
+        for batch in sliced(batches):
             found: dict[int, list[np.ndarray]] = {}
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"], strict=True):
                 if whole or doc_id in classes:
