@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from vestis.operators.dimensions import DEFAULT_AS_OF
 from vestis.operators.keys import dense_index
+from vestis.operators.percentiles import medians
 from vestis.plans.context import Warehouse
 from vestis.plans.sales import SUM, quadrant_labels, ratio
 
@@ -71,7 +72,7 @@ def inventory_turnover(wh: Warehouse, inv: DataFrame) -> DataFrame:
 
 def turnover_medians(turnover: DataFrame) -> DataFrame:
     """One row: median stock over all products, median turnover over non-NULL values."""
-    return turnover.agg(F.median("stock").alias("stock_median"), F.median("turnover").alias("turnover_median"))
+    return medians(turnover, stock_median="stock", turnover_median="turnover")
 
 
 def slow_movers(turnover: DataFrame) -> DataFrame:

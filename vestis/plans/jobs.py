@@ -29,7 +29,8 @@ from vestis.sources.incremental import IncrementalLoader
 from vestis.sources.store import catalog_inventory as list_catalog
 from vestis.sources.store import table_row_counts as count_tables
 from vestis.sources.tables import read_source
-from vestis.streaming import order_lines as stream
+from vestis.streaming import daily_sales, order_lines
+from vestis.streaming.landing import default_locations
 
 
 def _wh(spark: SparkSession, source_dir: str) -> Warehouse:
@@ -150,8 +151,14 @@ def incremental_raw_load(spark, source_dir) -> DataFrame:
 
 def order_lines_stream_staging(spark, source_dir) -> DataFrame:
     """Stream landing order lines into staging and return the staged rows."""
-    target, progress = stream.default_locations(spark, source_dir)
-    return stream.order_lines_stream_staging(spark, source_dir, target, progress)
+    target, progress = default_locations(spark, source_dir, "order_lines_stream", "stg_order_lines")
+    return order_lines.order_lines_stream_staging(spark, source_dir, target, progress)
+
+
+def live_daily_sales(spark, source_dir) -> DataFrame:
+    """Stream landed order headers into daily sales per channel, re-sent orders counted once."""
+    target, progress = default_locations(spark, source_dir, "daily_sales_stream", "daily_sales")
+    return daily_sales.stream_daily_sales(spark, source_dir, target, progress)
 
 
 def staging_build(spark, source_dir) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from vestis.functions.checks import union_all
 from vestis.functions.parse import profile_number, profile_value, to_date_iso, to_percent
+from vestis.operators.percentiles import percentiles
 from vestis.plans.context import Warehouse
 from vestis.plans.quality import DUPLICATE_KEYS, duplicate_key_counts
 from vestis.sources.tables import SOURCE_TABLES
@@ -308,8 +309,8 @@ def outlier_profile(wh: Warehouse) -> DataFrame:
     keys = ["table_name", "column_name"]
     q = long.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n"), F.min("value").alias("min"), F.avg("value").alias("mean"),
-        F.max("value").alias("max"),
-        F.percentile("value", [0.01, 0.25, 0.5, 0.75, 0.99]).alias("__p"))
+        F.max("value").alias("max"))
+    q = q.join(percentiles(long, keys, "value", [0.01, 0.25, 0.5, 0.75, 0.99]).withColumnRenamed("percentiles", "__p"), keys)
     q = q.select(*keys, "n", "min", F.col("__p")[1].alias("q1"), F.col("__p")[2].alias("median"), "mean",
                  F.col("__p")[3].alias("q3"), "max", F.col("__p")[0].alias("p01"), F.col("__p")[4].alias("p99"))
     iqr = F.col("q3") - F.col("q1")
@@ -325,7 +326,8 @@ def describe(long: DataFrame, keys: list[str]) -> DataFrame:
     """Count, mean, sample deviation, min, interpolated quartiles and max per group of a long table."""
     g = long.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n"), F.avg("value").alias("mean"), F.stddev_samp("value").alias("std"),
-        F.min("value").alias("min"), F.percentile("value", [0.25, 0.5, 0.75]).alias("__p"), F.max("value").alias("max"))
+        F.min("value").alias("min"), F.max("value").alias("max"))
+    g = g.join(percentiles(long, keys, "value", [0.25, 0.5, 0.75]).withColumnRenamed("percentiles", "__p"), keys)
     return g.select(*keys, "n", "mean", F.when(F.col("n") >= 2, F.col("std")).alias("std"), "min",
                     F.col("__p")[0].alias("p25"), F.col("__p")[1].alias("p50"), F.col("__p")[2].alias("p75"), "max")
 

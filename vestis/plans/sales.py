@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from vestis.functions.rules import valid_rows
 from vestis.operators.keys import dense_index
+from vestis.operators.percentiles import medians
 from vestis.plans.context import Warehouse
 
 SUM = "decimal(24,2)"
@@ -138,7 +139,7 @@ def quadrant_labels(df: DataFrame, x: str, y: str, x_label: str, y_label: str, o
     The two medians are one-row aggregates joined back by broadcast; a NULL in
     the second measure gives Low - Low.
     """
-    med = df.agg(F.median(x).alias("__mx"), F.median(y).alias("__my"))
+    med = medians(df, __mx=x, __my=y)
     j = df.crossJoin(F.broadcast(med))
     hx = F.when(F.col(x) >= F.col("__mx"), "High").otherwise("Low")
     hy = F.when(F.col(y) >= F.col("__my"), "High").otherwise("Low")

@@ -40,16 +40,32 @@ def source_path(source_dir: str, name: str) -> str:
 
 def check_sources(source_dir: str, names: Iterable[str] = SOURCE_TABLES) -> None:
     """Fail once, naming every missing source table."""
-    missing = [n for n in names if not _exists(source_path(source_dir, n))]
+    missing = [n for n in names if not exists(source_path(source_dir, n))]
     if missing:
         raise MissingSourceError(f"missing source tables in {source_dir}: {', '.join(missing)}")
 
 
-def _exists(path: str) -> bool:
-    """Whether a path exists on the file system that Spark would read it from."""
+def _located(path: str):
+    """The file system that Spark would read a path from, and the path there."""
     spark = SparkSession.active()
     place = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return place.getFileSystem(spark._jsc.hadoopConfiguration()).exists(place)
+    return place.getFileSystem(spark._jsc.hadoopConfiguration()), place
+
+
+def exists(path: str) -> bool:
+    files, place = _located(path)
+    return files.exists(place)
+
+
+def is_folder(path: str) -> bool:
+    files, place = _located(path)
+    return files.exists(place) and files.getFileStatus(place).isDirectory()
+
+
+def full_path(path: str) -> str:
+    """A path with its file system, the same from every working directory unless it is relative."""
+    files, place = _located(path)
+    return files.makeQualified(place).toString()
 
 
 def read_source(spark: SparkSession, source_dir: str, name: str, with_position: bool = True) -> DataFrame:
@@ -88,7 +104,7 @@ def read_csv_text(spark: SparkSession, source_dir: str, names: Iterable[str] = S
     row within the split), which follows the file's row order.
     """
     names = list(names)
-    missing = [n for n in names if not _exists(csv_path(source_dir, n))]
+    missing = [n for n in names if not exists(csv_path(source_dir, n))]
     if missing:
         raise MissingSourceError(f"missing source files in {source_dir}: {', '.join(missing)}")
     out = {}
@@ -111,7 +127,7 @@ def read_csv_text(spark: SparkSession, source_dir: str, names: Iterable[str] = S
 def read_csv_inferred(spark: SparkSession, source_dir: str, names: Iterable[str] = SOURCE_TABLES) -> dict[str, DataFrame]:
     """CSV extracts with column types inferred and the usual missing-value tokens as NULL (for profiling)."""
     names = list(names)
-    missing = [n for n in names if not _exists(csv_path(source_dir, n))]
+    missing = [n for n in names if not exists(csv_path(source_dir, n))]
     if missing:
         raise MissingSourceError(f"missing source files in {source_dir}: {', '.join(missing)}")
     texts = {n: df.select(*[profile_value(F.col(f"`{c}`")).alias(c) for c in df.columns])

@@ -1,6 +1,6 @@
 """Stream landing order lines into staging with restartable progress.
 
-The landing folder is read as a file stream; each micro-batch is typed and
+The landed table is read as a file stream; each micro-batch is typed and
 validated exactly as the batch staging does (the same projection) and
 appended to a Parquet staging table. Progress lives in a checkpoint folder in
 the cluster's shared checkpoint location, so a restarted query resumes after
@@ -10,46 +10,16 @@ for lateness; rows are stateless and accepted whenever they arrive.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 from vestis.operators.staging import stg_order_lines
-from vestis.sources.tables import source_path
-
-
-def start_order_lines_stream(spark: SparkSession, landing: str, target: str, checkpoint: str,
-                             files_per_batch: int = 1, pattern: str | None = None):
-    """Start the stream (available-now trigger) over a landing folder and return the query.
+from vestis.streaming.landing import read_landing
 
-    ``pattern`` restricts the folder's files (for example to one table's files).
-    """
-    reader = spark.read.option("pathGlobFilter", pattern) if pattern else spark.read
-    schema = reader.parquet(landing).schema
-    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-    if pattern:
-        stream = stream.option("pathGlobFilter", pattern)
-    stream = stream.parquet(landing)
-    staged = stg_order_lines(stream)
-    return (staged.writeStream.format("parquet").option("path", target).option("checkpointLocation", checkpoint)
-            .outputMode("append").trigger(availableNow=True).start())
 
-
-def order_lines_stream_staging(spark: SparkSession, source_dir: str, target: str, checkpoint: str) -> DataFrame:
+def order_lines_stream_staging(spark: SparkSession, source_dir: str, target: str, checkpoint: str,
+                               files_per_batch: int = 1) -> DataFrame:
     """Run the stream over everything landed so far and return the staging rows."""
-    path = source_path(source_dir, "store_order_lines")
-    if os.path.isdir(path):
-        q = start_order_lines_stream(spark, path, target, checkpoint)
-    else:
-        q = start_order_lines_stream(spark, os.path.dirname(path), target, checkpoint,
-                                     pattern=os.path.basename(path))
-    q.awaitTermination()
+    staged = stg_order_lines(read_landing(spark, source_dir, "store_order_lines", files_per_batch))
+    (staged.writeStream.format("parquet").option("path", target).option("checkpointLocation", checkpoint)
+     .outputMode("append").trigger(availableNow=True).start().awaitTermination())
     return spark.read.parquet(target)
-
-
-def default_locations(spark: SparkSession, source_dir: str, name: str = "order_lines_stream") -> tuple[str, str]:
-    """Target and progress folders for one landing folder, under the shared checkpoint folder."""
-    from vestis.session import checkpoint_dir
-    from vestis.sources.incremental import landing_tag
-    base = os.path.join(checkpoint_dir(spark), name, landing_tag(source_dir))
-    return os.path.join(base, "stg_order_lines"), os.path.join(base, "_progress")
