@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vestis.llm import (
-    chat_format, context_mixing, decontamination, domain_mixing, host_quality, language_id, resampling, sharding,
-    simhash, url_rules,
+    alignment, chat_format, context_mixing, decontamination, domain_mixing, host_quality, language_id, resampling,
+    sharding, simhash, spelling, url_rules,
 )
 
 URL_RULES = [("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com/de/"), ("allow", "org/fr/")]
@@ -96,3 +96,16 @@ def benchmark_hits(spark: SparkSession, folder: str) -> DataFrame:
     return found.select(
         "doc_id", "n_words", hit.alias("n_hit"), F.size("item_ids").cast("long").alias("n_items"),
         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"), (F.size("hits") > 0).alias("contaminated"))
+
+
+def token_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups and links between the tokens that a byte-level and a piece vocabulary cut every text into."""
+    aligned = alignment.align(table(spark, folder, "documents"), alignment.Tokenizers.read())
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return alignment.rate_links(aligned.withColumn("groups_sha256", digest).drop("groups")).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def spelling_variants(docs: DataFrame) -> DataFrame:
+    """The usual form of every word of seven letters or more that occurs twice in ``docs``."""
+    return spelling.group_variants(spelling.count_words(docs))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame
 
 from vestis.session import checkpoint_dir
@@ -17,3 +19,10 @@ def checkpointed(df: DataFrame) -> DataFrame:
     if not spark.sparkContext._jsc.sc().getCheckpointDir().isDefined():
         checkpoint_dir(spark)
     return df.checkpoint(eager=True)
+
+
+def written(df: DataFrame) -> DataFrame:
+    """``df`` written as compressed Parquet to a new folder beside the checkpoints and read back."""
+    folder = f"{checkpoint_dir(df.sparkSession)}/table-{uuid4()}"
+    df.write.parquet(folder)
+    return df.sparkSession.read.parquet(folder)
