@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vestis.llm import (
-    alignment, chat_format, context_mixing, decontamination, domain_mixing, host_quality, language_id, resampling,
-    sharding, simhash, spelling, url_rules,
+    alignment, chat_format, context_mixing, decontamination, domain_mixing, host_quality, jaccard, language_id,
+    resampling, sharding, simhash, spelling, url_rules,
 )
 
 URL_RULES = [("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com/de/"), ("allow", "org/fr/")]
@@ -98,6 +98,11 @@ def benchmark_hits(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"), (F.size("hits") > 0).alias("contaminated"))
 
 
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share at least 85 % of their four-word shingles."""
+    return jaccard.similar_groups(table(spark, folder, "documents"), width=4, percent=85)
+
+
 def token_alignment(spark: SparkSession, folder: str) -> DataFrame:
     """Groups and links between the tokens that a byte-level and a piece vocabulary cut every text into."""
     aligned = alignment.align(table(spark, folder, "documents"), alignment.Tokenizers.read())
