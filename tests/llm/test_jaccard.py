@@ -4,6 +4,7 @@ import random
 
 import pytest
 
+from vestis.llm import components as graph
 from vestis.llm import jaccard
 
 
@@ -55,3 +56,13 @@ def test_rows_without_an_id_and_empty_tables(spark):
     got = sorted(((r["doc_id"], r["n_shingles"], r["component_id"]) for r in jaccard.similar_groups(docs).collect()), key=str)
     assert got == sorted([(None, 2, 7), (7, 2, 7), (7, 2, 7), (None, 1, None), (None, 0, None)], key=str)
     assert jaccard.similar_groups(docs.where("false")).count() == 0
+
+
+@pytest.mark.parametrize("few", [0, 20, 1000])
+def test_components_of_chains_and_stars(spark, few, monkeypatch):
+    monkeypatch.setattr(graph, "FEW_LINKS", few)
+    links = [(k, k + 1) for k in range(12)] + [(100, 100 + k) for k in range(1, 20)] + [(300, 301), (301, 300), (400, 400)]
+    found = {r["node"]: r["root"] for r in graph.components(spark.createDataFrame(links, "a long, b long")).collect()}
+    for members in (range(13), range(100, 120), (300, 301)):
+        assert len({found.pop(k) for k in members}) == 1
+    assert not found
