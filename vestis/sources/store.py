@@ -1,13 +1,14 @@
 """The layered table store: raw, staging, dwh and mart as catalog databases.
 
-Each layer is a database in the session catalog; each table is a Parquet
-table at ``<root>/<layer>/<name>``. The root defaults to the session's
+Each layer is a database in the session catalog; each version of a table is a
+folder of Parquet files under ``<root>/<layer>/<name>``. The root defaults to the session's
 ``spark.sql.warehouse.dir``, the shared location of a cluster's tables.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,33 +31,41 @@ def ensure_layer(spark: SparkSession, layer: str) -> None:
 
 
 def write_table(df: DataFrame, layer: str, name: str, mode: str = "replace", root: str | None = None) -> str:
-    """Write ``df`` as ``layer.name``; ``mode`` is ``'replace'`` or ``'append'``."""
+    """Write ``df`` as ``layer.name``; ``mode`` is ``'replace'`` or ``'append'``.
+
+    A replacement goes to a folder of its own, to which the catalog switches
+    once it is complete. Results that were opened before can still be read,
+    and ``df`` may read the table that it replaces.
+    """
     spark = df.sparkSession
-    ensure_layer(spark, layer)
-    path = os.path.join(store_root(spark, root), layer, name)
-    full = f"`{layer}`.`{name}`"
-    if mode == "replace":
-        if _is_view(spark, layer, name):
-            spark.sql(f"DROP VIEW IF EXISTS {full}")
-        df.write.mode("overwrite").format("parquet").option("path", path).saveAsTable(full)
-    elif mode == "append":
-        df.write.mode("append").format("parquet").option("path", path).saveAsTable(full)
-    else:
+    if mode not in ("replace", "append"):
         raise ValueError(f"mode must be 'replace' or 'append', not {mode!r}")
-    return full
+    ensure_layer(spark, layer)
+    if mode == "append" and spark.catalog.tableExists(f"{layer}.{name}"):
+        df.write.mode("append").format("parquet").saveAsTable(f"`{layer}`.`{name}`")
+        return f"`{layer}`.`{name}`"
+    path = os.path.join(store_root(spark, root), layer, name, f"version-{uuid.uuid4().hex}")
+    df.write.parquet(path)
+    return register_table(spark, layer, name, path)
 
 
 def register_table(spark: SparkSession, layer: str, name: str, path: str) -> str:
-    """Publish Parquet files already written at ``path`` as ``layer.name`` (replacing it).
+    """Publish Parquet files already written at ``path`` as ``layer.name``.
 
-    The previous table's catalog entry is dropped (its files are left where
-    they are); no data is copied.
+    A table with the same columns only changes its location, so readers find
+    either the old or the new version at any time; otherwise the old entry is
+    dropped first. The old files stay where they are, and no data is copied.
     """
     ensure_layer(spark, layer)
     full = f"`{layer}`.`{name}`"
     if spark.catalog.tableExists(f"{layer}.{name}"):
-        kind = "VIEW" if _is_view(spark, layer, name) else "TABLE"
-        spark.sql(f"DROP {kind} IF EXISTS {full}")
+        is_view = _is_view(spark, layer, name)
+        if not is_view and spark.table(full).dtypes == spark.read.parquet(path).dtypes:
+            location = path.replace("\\", "\\\\").replace("'", "\\'")
+            spark.sql(f"ALTER TABLE {full} SET LOCATION '{location}'")
+            spark.catalog.refreshTable(full)
+            return full
+        spark.sql(f"DROP {'VIEW' if is_view else 'TABLE'} IF EXISTS {full}")
     spark.catalog.createTable(f"{layer}.{name}", path=path, source="parquet")
     return full
 
