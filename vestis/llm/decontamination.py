@@ -19,11 +19,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vestis.llm.automaton import SuffixAutomaton
+from vestis.llm.ngrams import sliced
 
 WORD = re.compile(rb"[0-9A-Za-z\x80-\xff]+")
 #: Digits, letters and everything beyond ASCII stay, A-Z in lower case; all else parts words.
 NORMALISED = bytes(c if WORD.fullmatch(bytes([c])) else 32 for c in range(256)).lower()
 
+#: Characters of test items that one automaton holds.
+BLOCK_CHARS = 20_000_000
+
 
 def words_of(text: bytes) -> list[bytes]:
     return text.translate(NORMALISED).split()
@@ -121,7 +125,7 @@ def _runs(hit: np.ndarray) -> list[int]:
 
 
 def _scan_batches(batches: Iterator[pa.RecordBatch], index: ItemIndex) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in sliced(batches):
         counts, runs, found = [], [], []
         for text, hits, items in zip(batch["_bytes"], batch["hits"].to_pylist(), batch["item_ids"].to_pylist(), strict=True):
             words = words_of(text.as_py() or b"")
@@ -147,7 +151,7 @@ def item_blocks(items: DataFrame, window: int, block_chars: int) -> Iterator[Ite
         yield ItemIndex([(r["item_id"], bytes(r["text"])) for r in rows], window)
 
 
-def find_items(docs: DataFrame, items: DataFrame, window: int = 10, block_chars: int = 20_000_000) -> DataFrame:
+def find_items(docs: DataFrame, items: DataFrame, window: int = 10, block_chars: int = BLOCK_CHARS) -> DataFrame:
     """``docs`` with n_words, hits and item_ids (replacing such columns).
 
     ``hits`` holds the start and end of each run of words that lie inside an
@@ -156,26 +160,33 @@ def find_items(docs: DataFrame, items: DataFrame, window: int = 10, block_chars:
     have no words, items without words match nothing, and items without an id
     hit words but are not named. Larger test sets are scanned in blocks.
     """
-    found = docs.drop("n_words", "hits", "item_ids").withColumns({
-        "_bytes": F.col("text").cast("binary"), "n_words": F.lit(0).cast("long"),
-        "hits": F.array().cast("array<int>"), "item_ids": F.array().cast("array<string>")})
+    found = _unscanned(docs)
     for index in item_blocks(items, window, block_chars):
         found = found.mapInArrow(partial(_scan_batches, index=index), found.schema)
     return found.drop("_bytes")
 
 
-def _clean_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        texts = []
-        for text, words, runs in zip(batch["text"].to_pylist(), batch["n_words"].to_pylist(), batch["hits"].to_pylist(), strict=True):
-            if runs:
+def _unscanned(docs: DataFrame) -> DataFrame:
+    return docs.drop("n_words", "hits", "item_ids").withColumns({
+        "_bytes": F.col("text").cast("binary"), "n_words": F.lit(0).cast("long"),
+        "hits": F.array().cast("array<int>"), "item_ids": F.array().cast("array<string>")})
+
+
+def _clean_batches(batches: Iterator[pa.RecordBatch], index: ItemIndex, max_coverage: float) -> Iterator[pa.RecordBatch]:
+    """Scans for the items of ``index`` too, then drops or cleans each document."""
+    for batch in _scan_batches(batches, index):
+        texts, kept = [], []
+        for text, words, runs in zip(batch["text"], batch["n_words"].to_pylist(), batch["hits"].to_pylist(), strict=True):
+            text = text.as_py()
+            kept.append(sum(runs[1::2]) - sum(runs[::2]) <= max_coverage * words)
+            if runs and kept[-1]:
                 hit = np.zeros(words, bool)
                 for start, end in zip(runs[::2], runs[1::2], strict=True):
                     hit[start:end] = True
                 text = without_hits(text.encode(), hit).decode()
             texts.append(text)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(texts, pa.string()) if n == "text" else batch[n] for n in batch.schema.names], batch.schema.names)
+        cleaned = [pa.array(texts, pa.string()) if n == "text" else batch[n] for n in batch.schema.names]
+        yield pa.RecordBatch.from_arrays(cleaned, batch.schema.names).filter(pa.array(kept, pa.bool_()))
 
 
 def remove_items(docs: DataFrame, items: DataFrame, window: int = 10, max_coverage: float = 0.5) -> DataFrame:
@@ -185,8 +196,9 @@ def remove_items(docs: DataFrame, items: DataFrame, window: int = 10, max_covera
     ``max_coverage`` of their words hit are dropped whole. All other documents
     stay as they are, those without a text included.
     """
-    found = find_items(docs, items, window)
-    length = F.aggregate("hits", F.struct(F.lit(0).alias("n"), F.lit(-1).alias("sign")),
-                         lambda a, x: F.struct((a["n"] + a["sign"] * x).alias("n"), (-a["sign"]).alias("sign")), lambda a: a["n"])
-    kept = found.where(length <= max_coverage * F.col("n_words"))
-    return kept.mapInArrow(_clean_batches, kept.schema).select(docs.columns)
+    *others, last = item_blocks(items, window, BLOCK_CHARS)
+    found = _unscanned(docs)
+    for index in others:
+        found = found.mapInArrow(partial(_scan_batches, index=index), found.schema)
+    cleaned = found.mapInArrow(partial(_clean_batches, index=last, max_coverage=max_coverage), found.schema)
+    return cleaned.select(docs.columns)
