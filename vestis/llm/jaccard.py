@@ -15,7 +15,7 @@ comparisons for each of its members.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import reduce
 from math import log
 
@@ -110,9 +110,9 @@ def similar_groups(docs: DataFrame, width: int = 4, percent: int = 85) -> DataFr
     read = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.col("text").cast("binary").alias("text"))
     schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, text_hash long, set long, size long, grams array<long>"
     signed = written(read.mapInArrow(lambda batches: _arrays(batches, width, levels, percent), schema))
-    sets = signed.where("set is not null").groupBy("set").agg(
-        F.first("size").alias("size"), F.first("grams").alias("grams"), F.min(F.struct("doc_id", "text_hash")).alias("row"),
-        F.min("doc_id").alias("first_id"))
+    sets = written(signed.where("set is not null").groupBy("set").agg(
+        F.first("size").alias("size"), F.first("grams").alias("grams"), F.min("doc_id").alias("first_id"),
+        F.min(F.struct("doc_id", "text_hash")).alias("row")).withColumn("row", F.xxhash64("row.doc_id", "row.text_hash")))
 
     #: The largest partner that has enough n-grams left from this one on.
     most = F.floor((F.col("size") - F.col("place")) * (100 + percent) / percent) - F.col("size")
@@ -120,13 +120,13 @@ def similar_groups(docs: DataFrame, width: int = 4, percent: int = 85) -> DataFr
     lists = listed.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1")
     lists = written(listed.join(lists, "gram"))
 
-    compared = lists.select("set").distinct()
-    rows = sets.join(compared, "set", "left_semi").select("row.*").toDF("row_id", "row_hash")
-    same = F.col("doc_id").eqNullSafe(F.col("row_id")) & (F.col("text_hash") == F.col("row_hash"))
-    whole = written(read.join(rows, same, "left_semi").mapInArrow(lambda batches: _arrays(batches, width, levels, None), schema)
-                    .select("set", "grams").dropDuplicates(["set"]))
+    def whole(some: DataFrame) -> DataFrame:
+        """All n-grams of ``some`` sets (set), from one text of each."""
+        rows = written(sets.join(some, "set", "left_semi").select("row"))
+        texts = read.withColumn("row", F.xxhash64("doc_id", "text_hash")).join(rows, "row", "left_semi").dropDuplicates(["row"])
+        return written(texts.drop("row").mapInArrow(lambda batches: _arrays(batches, width, levels, None), schema).select("set", "grams"))
 
-    roots = settle(lists, whole, percent)
+    roots = settle(lists, sets.select("set", "size", "grams"), whole, percent)
     rooted = sets.select("set", "first_id").join(roots.withColumnRenamed("node", "set"), "set", "left").withColumn(
         "root", F.coalesce("root", "set"))
     smallest = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
@@ -135,8 +135,30 @@ def similar_groups(docs: DataFrame, width: int = 4, percent: int = 85) -> DataFr
         "doc_id", "n_shingles", F.when(F.col("set").isNull(), F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"))
 
 
-def settle(lists: DataFrame, whole: DataFrame, percent: int) -> DataFrame:
-    """(node, root) of the sets that are linked, from ``lists`` (gram, set, size, most, n) and ``whole`` sets (set, grams)."""
+def similar_pairs(pairs: DataFrame, sets: DataFrame, whole: Callable[[DataFrame], DataFrame], percent: int) -> DataFrame:
+    """Those of ``pairs`` (a, b) that are similar.
+
+    The first n-grams of both, which ``sets`` (set, size, grams) holds, rule
+    out most of the others; ``whole`` gives all n-grams of what is left.
+    """
+    def with_grams(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+        for c in ("a", "b"):
+            pairs = pairs.join(sets.select(*(F.col(n).alias(c if n == "set" else f"{n}_{c}") for n in sets.columns)), c)
+        return pairs.withColumn("common", F.size(F.array_intersect("grams_a", "grams_b")))
+
+    unseen = F.when(F.element_at("grams_a", -1) < F.element_at("grams_b", -1), F.col("size_a") - F.size("grams_a")).otherwise(
+        F.col("size_b") - F.size("grams_b"))
+    possible = (100 + percent) * (F.col("common") + unseen) >= percent * (F.col("size_a") + F.col("size_b"))
+    pairs = written(with_grams(pairs, sets).where(possible).select("a", "b"))
+    if pairs.isEmpty():
+        return pairs
+    found = with_grams(pairs, whole(pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct()))
+    union = F.size("grams_a") + F.size("grams_b") - F.col("common")
+    return written(found.where(100 * F.col("common") >= percent * union).select("a", "b"))
+
+
+def settle(lists: DataFrame, sets: DataFrame, whole: Callable[[DataFrame], DataFrame], percent: int) -> DataFrame:
+    """(node, root) of the sets that are linked, from ``lists`` (gram, set, size, most, n); see :func:`similar_pairs`."""
     links: list[DataFrame] = []
     roots, done, now = None, 0, PIVOTS
     lists = lists.withColumn("turn", F.pmod(F.xxhash64("set"), F.lit(1 << 40)) / float(1 << 40) * F.col("n"))
@@ -153,10 +175,7 @@ def settle(lists: DataFrame, whole: DataFrame, percent: int) -> DataFrame:
             "gram", F.explode(reach).alias("block"), *(F.col(c).alias(f"pivot_{c}") for c in ("set", "size", "most", "root")))
         met = pivots.join(waiting, ["gram", "block"]).where("root <> pivot_root and size <= pivot_most and pivot_size <= most")
         pairs = met.select(F.least("set", "pivot_set").alias("a"), F.greatest("set", "pivot_set").alias("b")).distinct()
-        one, other = (whole.toDF(c, f"grams_{c}") for c in ("a", "b"))
-        common = F.size(F.array_intersect("grams_a", "grams_b"))
-        union = F.size("grams_a") + F.size("grams_b") - common
-        links.append(written(pairs.join(one, "a").join(other, "b").where(100 * common >= percent * union).select("a", "b")))
+        links.append(similar_pairs(pairs, sets, whole, percent))
         lists = lists.where(F.col("n") > now)
         roots = components(reduce(DataFrame.union, links))
         if lists.isEmpty():
