@@ -1,5 +1,6 @@
 """Tables of the store can be replaced while earlier results still read them."""
 
+from vestis.plans import jobs
 from vestis.sources.store import read_table, write_table
 
 
@@ -23,3 +24,11 @@ def test_appends_and_new_columns(spark):
     assert read_table(spark, "raw", "grown").where("kind = 'y'").count() == 1
     spark.sql("DROP TABLE raw.grown")
     spark.sql("DROP TABLE raw.numbers")
+
+
+def test_refresh_result_stays_readable_after_later_builds(spark, data_dir):
+    folder = f"{data_dir}/sf0.001"
+    refreshed = jobs.warehouse_refresh(spark, folder)
+    jobs.staging_build(spark, folder).count()
+    counts = {(r["layer"], r["table_name"]): r["row_count"] for r in refreshed.collect()}
+    assert len(counts) == 26 and all(n is not None for n in counts.values())
