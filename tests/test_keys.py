@@ -38,3 +38,23 @@ def test_first_per_key_keeps_earliest(spark):
     df = spark.createDataFrame([(1, "b", 5), (1, "a", 2), (2, "c", 9), (1, "z", 3)], "k long, v string, pos long")
     out = {r["k"]: r["v"] for r in first_per_key(df, ["k"], "pos").collect()}
     assert out == {1: "a", 2: "c"}
+
+
+def test_numbers_stay_with_their_rows_and_nothing_stays_in_memory(spark):
+    held = spark.sparkContext._jsc.getPersistentRDDs().size()
+    shuffled = spark.range(0, 3000).select((F.col("id") % 7).alias("g"), F.rand().alias("x")).repartition(6, "g")
+    numbered = dense_index(shuffled, "k")
+    assert numbered.collect() == numbered.collect()
+    assert spark.sparkContext._jsc.getPersistentRDDs().size() == held
+
+
+def test_numbering_replaces_a_column_and_takes_an_empty_table(spark):
+    df = spark.createDataFrame([(5, "b"), (5, "a")], "k long, v string")
+    assert [tuple(r) for r in dense_index(df, "k", ["v"]).orderBy("k").collect()] == [("a", 1), ("b", 2)]
+    assert dense_index(df.where("false"), "k", ["v"]).count() == 0
+    assert running_sum(df.where("false"), "k", "total", ["v"]).count() == 0
+
+
+def test_running_sum_passes_over_nulls(spark):
+    df = spark.createDataFrame([(1, None), (2, 4), (3, None), (4, 5)], "id long, v long")
+    assert [r["c"] for r in running_sum(df, "v", "c", ["id"], partitions=3).orderBy("id").collect()] == [0, 4, 4, 9]

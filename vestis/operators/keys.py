@@ -1,59 +1,52 @@
 """Dense keys, first records, global running sums and mid-ranks.
 
 A window without ``partitionBy`` moves every row into one task, so global
-numbering is done in buckets instead: rows are range-partitioned (or kept in
-their current partitions when the order does not matter), numbered inside each
-partition, and shifted by the row counts of the partitions before them. The
-offset table has one row per partition, so broadcasting it is always safe.
+numbering works on written files instead: rows are written once, in order where
+an order is asked for, and a row's number is its place in its file plus the
+rows of the files before it. Files keep their rows when an executor is lost, so
+numbers never change, and nothing has to stay in memory. The table of files has
+one row per written task, so broadcasting it is always safe.
+
+The files lie in a new folder beside the session's checkpoints and stay there
+as long as those do, because results read them.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from uuid import uuid4
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_LOCAL_BITS = 33
-# Intermediate frames persisted by the numbering helpers; an owner that has
-# written the final result can release them with :func:`release`.
-PERSISTED: list[DataFrame] = []
-_PART = "__part"
-_LOCAL = "__local"
+from vestis.session import checkpoint_dir
+
+_FILE = "__file"
+_PLACE = "__place"
 
 
 def _order_cols(order: Sequence) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in order]
 
 
-def _numbered(df: DataFrame, order: Sequence | None, partitions: int | None) -> DataFrame:
+def _written(df: DataFrame, order: Sequence | None, partitions: int | None) -> DataFrame:
+    """The rows read back from files, with the name of their file and their place in it from 0."""
     if order:
         cols = _order_cols(order)
-        n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        df = df.repartitionByRange(n, *cols).sortWithinPartitions(*cols)
-    mid = F.monotonically_increasing_id()
-    tagged = df.withColumn("__mid", mid)
-    tagged = tagged.withColumns({
-        _PART: F.shiftright(F.col("__mid"), _LOCAL_BITS),
-        _LOCAL: F.col("__mid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1)),
-    }).drop("__mid")
-    # Both the partition counts and the numbered rows must read the same
-    # partitions, so the tagged rows are persisted (recomputed on loss; the
-    # per-partition counts, and hence the offsets, stay the same).
-    return _keep(tagged)
-
-
-def _keep(df: DataFrame) -> DataFrame:
-    df = df.persist(StorageLevel.MEMORY_AND_DISK)
-    PERSISTED.append(df)
-    return df
+        df = (df.repartitionByRange(partitions, *cols) if partitions else df.repartitionByRange(*cols))
+        df = df.sortWithinPartitions(*cols)
+    path = f"{checkpoint_dir(df.sparkSession)}/rows-{uuid4()}"
+    df.write.parquet(path)
+    rows = df.sparkSession.read.schema(df.schema).parquet(path)
+    return rows.select("*", F.col("_metadata.file_name").alias(_FILE), F.col("_metadata.row_index").alias(_PLACE))
 
 
-def release(since: int = 0) -> None:
-    """Unpersist the helper frames persisted after position ``since``."""
-    while len(PERSISTED) > since:
-        PERSISTED.pop().unpersist()
+def _before(rows: DataFrame, total: Column) -> DataFrame:
+    """Per file, ``total`` summed over all files before it, in the order in which tasks wrote them."""
+    task = F.regexp_extract(_FILE, r"^part-(\d+)", 1).cast("int")
+    earlier = Window.orderBy(task, _FILE).rowsBetween(Window.unboundedPreceding, -1)
+    files = rows.groupBy(_FILE).agg(total.alias("__total"))
+    return files.select(_FILE, F.coalesce(F.sum("__total").over(earlier), F.lit(0)).alias("__offset"))
 
 
 def dense_index(df: DataFrame, name: str, order: Sequence | None = None, partitions: int | None = None) -> DataFrame:
@@ -63,29 +56,20 @@ def dense_index(df: DataFrame, name: str, order: Sequence | None = None, partiti
     numbering is an arbitrary but dense and unique one, computed without a
     shuffle of the rows.
     """
-    tagged = _numbered(df, order, partitions)
-    counts = tagged.groupBy(_PART).agg(F.count(F.lit(1)).alias("__n"))
-    before = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(_PART, F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__offset"))
-    out = tagged.join(F.broadcast(offsets), _PART)
-    out = out.withColumn(name, (F.col("__offset") + F.col(_LOCAL) + 1).cast("bigint"))
-    return out.drop(_PART, _LOCAL, "__offset")
+    rows = _written(df, order, partitions)
+    out = rows.join(F.broadcast(_before(rows, F.count(F.lit(1)))), _FILE)
+    number = (F.col("__offset") + F.col(_PLACE) + 1).cast("bigint")
+    return out.select(*(c for c in df.columns if c != name), number.alias(name))
 
 
 def running_sum(df: DataFrame, value: str, name: str, order: Sequence, partitions: int | None = None) -> DataFrame:
     """Add ``name``, the running sum of ``value`` in ``order`` (a total order)."""
-    cols = _order_cols(order)
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *cols).withColumn(_PART, F.spark_partition_id())
-    ranged = _keep(ranged)
-    totals = ranged.groupBy(_PART).agg(F.sum(value).alias("__t"))
-    before = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(_PART, F.sum("__t").over(before).alias("__offset"))
-    inside = Window.partitionBy(_PART).orderBy(*cols).rowsBetween(Window.unboundedPreceding, 0)
-    local = ranged.withColumn("__local", F.sum(value).over(inside))
-    out = local.join(F.broadcast(offsets), _PART)
-    total = F.col("__local") + F.coalesce(F.col("__offset"), F.lit(0))
-    return out.withColumn(name, total.cast(df.schema[value].dataType)).drop(_PART, "__local", "__offset")
+    rows = _written(df, order, partitions)
+    inside = Window.partitionBy(_FILE).orderBy(_PLACE).rowsBetween(Window.unboundedPreceding, 0)
+    local = rows.withColumn("__local", F.sum(value).over(inside))
+    out = local.join(F.broadcast(_before(rows, F.sum(value))), _FILE)
+    total = F.coalesce("__local", F.lit(0)) + F.col("__offset")
+    return out.withColumn(name, total.cast(df.schema[value].dataType)).drop(_FILE, _PLACE, "__local", "__offset")
 
 
 def first_per_key(df: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
