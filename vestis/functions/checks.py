@@ -2,20 +2,19 @@
 
 A check is a condition over the rows of one table. All checks of a table are
 counted in a single aggregate. Samples (up to five distinct offending values,
-the smallest as text) are gathered by exploding only offending rows, removing
-repeats map-side and keeping five per rule with a ranking window whose limit
-Spark applies before the shuffle, so no rule's values are ever held whole.
+the smallest as text) are reduced inside each task before anything is shuffled.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vestis.functions.samples import offending, totals_and_samples
+
 AUDIT_COLUMNS = ["layer_name", "table_name", "rule_name", "status", "issue_count", "sample_values", "severity"]
-SAMPLE_LIMIT = 5
 
 
 @dataclass
@@ -57,8 +56,8 @@ def evaluate(df: DataFrame, checks: list[Check], weight: Column | None = None,
     out = counted.join(F.broadcast(meta), "r")
     sampled = [(i, c) for i, c in enumerate(checks) if c.sample is not None]
     if sampled:
-        samples = sample_values(df, [(i, c.fails, c.sample) for i, c in sampled])
-        out = out.join(samples, "r", "left")
+        samples = totals_and_samples(offending(df, [(i, c.fails, c.sample) for i, c in sampled]))
+        out = out.join(samples.select("r", "sample_values"), "r", "left")
     else:
         out = out.withColumn("sample_values", F.lit(None).cast("string"))
     out = out.withColumn("sample_values", F.coalesce("sample_values", F.lit("")))
@@ -66,17 +65,6 @@ def evaluate(df: DataFrame, checks: list[Check], weight: Column | None = None,
     return out.select("part", "seq", *AUDIT_COLUMNS)
 
 
-def sample_values(df: DataFrame, rules: list[tuple[int, Column, Column]], limit: int = SAMPLE_LIMIT) -> DataFrame:
-    """Per rule index ``r``: up to ``limit`` distinct non-NULL offending values, ', '-joined."""
-    arr = F.array(*[F.when(cond, F.struct(F.lit(i).alias("r"), val.cast("string").alias("v")))
-                    for i, cond, val in rules])
-    ex = df.select(F.explode(arr).alias("s")).filter(F.col("s").isNotNull()).select("s.r", "s.v")
-    ex = ex.filter(F.col("v").isNotNull()).distinct()
-    rn = F.row_number().over(Window.partitionBy("r").orderBy("v"))
-    top = ex.withColumn("rn", rn).filter(F.col("rn") <= limit)
-    return top.groupBy("r").agg(F.array_join(F.array_sort(F.collect_list("v")), ", ").alias("sample_values"))
-
-
 def union_all(frames: list[DataFrame]) -> DataFrame:
     out = frames[0]
     for f in frames[1:]:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from vestis.functions.checks import union_all
 from vestis.functions.parse import profile_number, profile_value, to_date_iso, to_percent
+from vestis.functions.samples import offending, totals_and_samples
 from vestis.operators.percentiles import percentiles
 from vestis.plans.context import Warehouse
 from vestis.plans.quality import DUPLICATE_KEYS, duplicate_key_counts
@@ -30,6 +31,8 @@ TABLE_ROLES = {
 SHORT = {"store_customers": "customers", "store_products": "products", "store_orders": "orders",
          "store_order_lines": "order_lines", "store_stock": "stock", "store_campaigns": "campaigns",
          "store_channels": "channels"}
+# Names under which the validity rules report the order tables.
+PROFILE_NAMES = {"store_orders": "sales", "store_order_lines": "salesitems"}
 
 
 def profiled(df: DataFrame) -> DataFrame:
@@ -103,42 +106,64 @@ def duplicate_profile(wh: Warehouse) -> DataFrame:
     return union_all(frames)
 
 
-def geography_list(wh: Warehouse) -> DataFrame:
-    return union_all([_src(wh, t).select(F.col("country").alias("v")) for t in
-                      ["store_customers", "store_orders", "store_stock"]]).filter(F.col("v").isNotNull()).distinct()
+class ValueCounts:
+    """How many rows of a source table hold each value of a column.
 
+    Whether a value occurs in another table is then looked up once per distinct
+    value, so no column with a few frequent values is shuffled row by row.
+    Counts taken from several tables are added up.
+    """
 
-def channel_list(wh: Warehouse) -> DataFrame:
-    return union_all([_src(wh, t).select(F.col("channel").alias("v")) for t in
-                      ["store_channels", "store_orders", "store_order_lines", "store_campaigns"]]).filter(
-        F.col("v").isNotNull()).distinct()
+    def __init__(self, wh: Warehouse):
+        self._wh = wh
 
+    def of(self, table: str, column: str) -> DataFrame:
+        """Columns ``v`` (as text, NULL included) and ``n``."""
+        return _src(self._wh, table).groupBy(F.col(column).cast("string").alias("v")).agg(
+            F.count(F.lit(1)).alias("n"))
 
-def _match(child: DataFrame, col: str, parent_values: DataFrame, name: str) -> DataFrame:
-    c = child.select(F.col(col).cast("string").alias("v"))
-    hit = c.join(parent_values.select(F.col("v").cast("string").alias("v")), "v", "left_semi")
-    a = c.agg(F.count(F.lit(1)).alias("source_rows"))
-    b = hit.agg(F.count(F.lit(1)).alias("matched_rows"))
-    return a.crossJoin(b).select(F.lit(name).alias("relationship"), "source_rows", "matched_rows")
+    def known(self, column: str, *tables: str) -> DataFrame:
+        """The distinct values of ``column`` over ``tables``, without NULL."""
+        return union_all([self.of(t, column).select("v") for t in tables]).where("v is not null").distinct()
+
+    def missing(self, table: str, column: str, known: DataFrame) -> DataFrame:
+        """Value counts of ``table`` whose value is not ``known``; NULL never is."""
+        return self.of(table, column).join(known, "v", "left_anti")
+
+    @property
+    def countries(self) -> DataFrame:
+        return self.known("country", "store_customers", "store_orders", "store_stock")
+
+    @property
+    def channels(self) -> DataFrame:
+        return self.known("channel", "store_channels", "store_orders", "store_order_lines", "store_campaigns")
 
 
 def relationship_profile(wh: Warehouse) -> DataFrame:
     """Matched and unmatched rows for ten source relationships; NULL never matches."""
-    parent = lambda t, c: _src(wh, t).select(F.col(c).alias("v")).filter(F.col("v").isNotNull()).distinct()
-    geo, chan = geography_list(wh), channel_list(wh)
+    values = ValueCounts(wh)
+    customers, orders, products = (values.known(key, table) for key, table in (
+        ("customer_id", "store_customers"), ("sale_id", "store_orders"), ("product_id", "store_products")))
     specs = [
-        ("store_orders", "customer_id", parent("store_customers", "customer_id"), "orders.customer_id -> customers.customer_id"),
-        ("store_order_lines", "sale_id", parent("store_orders", "sale_id"), "order_lines.sale_id -> orders.sale_id"),
-        ("store_order_lines", "product_id", parent("store_products", "product_id"), "order_lines.product_id -> products.product_id"),
-        ("store_stock", "product_id", parent("store_products", "product_id"), "stock.product_id -> products.product_id"),
-        ("store_orders", "country", geo, "orders.country -> geography list"),
-        ("store_customers", "country", geo, "customers.country -> geography list"),
-        ("store_stock", "country", geo, "stock.country -> geography list"),
-        ("store_orders", "channel", chan, "orders.channel -> channel dimension"),
-        ("store_order_lines", "channel", chan, "order_lines.channel -> channel dimension"),
-        ("store_campaigns", "channel", chan, "campaigns.channel -> channel dimension"),
+        ("store_orders", "customer_id", customers, "customers.customer_id"),
+        ("store_order_lines", "sale_id", orders, "orders.sale_id"),
+        ("store_order_lines", "product_id", products, "products.product_id"),
+        ("store_stock", "product_id", products, "products.product_id"),
+        ("store_orders", "country", values.countries, "geography list"),
+        ("store_customers", "country", values.countries, "geography list"),
+        ("store_stock", "country", values.countries, "geography list"),
+        ("store_orders", "channel", values.channels, "channel dimension"),
+        ("store_order_lines", "channel", values.channels, "channel dimension"),
+        ("store_campaigns", "channel", values.channels, "channel dimension"),
     ]
-    rows = union_all([_match(_src(wh, t), c, p, n) for t, c, p, n in specs])
+
+    def rows_of(table: str, column: str, known: DataFrame, parent: str) -> DataFrame:
+        found = values.of(table, column).join(known.withColumn("hit", F.lit(True)), "v", "left")
+        return found.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("source_rows"),
+                         F.coalesce(F.sum(F.when(F.col("hit"), F.col("n"))), F.lit(0)).alias("matched_rows")).select(
+            F.lit(f"{SHORT[table]}.{column} -> {parent}").alias("relationship"), "source_rows", "matched_rows")
+
+    rows = union_all([rows_of(*spec) for spec in specs])
     un = F.col("source_rows") - F.col("matched_rows")
     return rows.select("relationship", "source_rows", "matched_rows", un.alias("unmatched_rows"),
                        F.coalesce(F.try_divide(F.col("matched_rows").cast("double"), F.col("source_rows")),
@@ -174,59 +199,54 @@ def _num(c: str) -> Column:
     return profile_number(c, 24, 4)
 
 
+def _row_rules() -> list[tuple[str, str, Column, str]]:
+    """Source table, rule, condition and example column of the rules that look at one row."""
+    line_gap = F.abs(_num("item_total") - _num("quantity") * _num("unit_price"))
+    return [
+        ("store_customers", "customer_id null", F.col("customer_id").isNull(), "customer_id"),
+        ("store_customers", "signup_date invalid", to_date_iso("signup_date").isNull(), "signup_date"),
+        ("store_customers", "country null", F.col("country").isNull(), "country"),
+        ("store_products", "catalog_price <= 0", _num("catalog_price") <= 0, "catalog_price"),
+        ("store_products", "cost_price < 0", _num("cost_price") < 0, "cost_price"),
+        ("store_products", "cost_price > catalog_price", _num("cost_price") > _num("catalog_price"), "product_id"),
+        ("store_orders", "total_amount < 0", _num("total_amount") < 0, "total_amount"),
+        ("store_order_lines", "quantity <= 0", _num("quantity") <= 0, "quantity"),
+        ("store_order_lines", "item_total != quantity * unit_price", line_gap > F.lit(0.01), "item_id"),
+        ("store_stock", "stock_quantity < 0", _num("stock_quantity") < 0, "stock_quantity"),
+        ("store_campaigns", "start_date > end_date", to_date_iso("start_date") > to_date_iso("end_date"), "campaign_id"),
+    ]
+
+
 def invalid_value_profile(wh: Warehouse) -> DataFrame:
-    """Sixteen source-level validity rules with counts, rates and up to five examples."""
-    cust, prod = _src(wh, "store_customers"), _src(wh, "store_products")
-    orders, lines = _src(wh, "store_orders"), _src(wh, "store_order_lines")
-    stock, camp = _src(wh, "store_stock"), _src(wh, "store_campaigns")
-    keys = lambda df, c: df.select(F.col(c).alias("__k")).filter(F.col("__k").isNotNull()).distinct()
-
-    def missing_in(child, col, parent_keys):
-        return child.join(parent_keys, child[col] == parent_keys["__k"], "left_anti")
-
-    def rule(table, name, df, fails, example, rows_df):
-        bad = df.filter(fails)
-        ex = bad.select(example.cast("string").alias("v")).filter(F.col("v").isNotNull()).limit(5)
-        cnt = bad.agg(F.count(F.lit(1)).alias("invalid_count"))
-        tot = rows_df.agg(F.count(F.lit(1)).alias("__rows"))
-        exs = ex.agg(F.concat_ws(", ", F.collect_list("v")).alias("example_values"))
-        return cnt.crossJoin(tot).crossJoin(exs).select(
-            F.lit(table).alias("table_name"), F.lit(name).alias("rule"), F.col("invalid_count").cast("bigint"),
-            F.coalesce(F.try_divide(F.col("invalid_count").cast("double"), F.col("__rows")), F.lit(0.0)).alias(
-                "invalid_rate"), "example_values")
-
-    line_total = F.abs(_num("item_total") - _num("quantity") * _num("unit_price")) > F.lit(0.01)
-    chan = channel_list(wh).withColumnRenamed("v", "__k")
-    parts = [
-        rule("customers", "customer_id null", cust, F.col("customer_id").isNull(), F.col("customer_id"), cust),
-        rule("customers", "signup_date invalid", cust, to_date_iso("signup_date").isNull(), F.col("signup_date"), cust),
-        rule("customers", "country null", cust, F.col("country").isNull(), F.col("country"), cust),
-        rule("products", "catalog_price <= 0", prod, F.coalesce(_num("catalog_price") <= 0, F.lit(False)),
-             F.col("catalog_price"), prod),
-        rule("products", "cost_price < 0", prod, F.coalesce(_num("cost_price") < 0, F.lit(False)), F.col("cost_price"), prod),
-        rule("products", "cost_price > catalog_price", prod,
-             F.coalesce(_num("cost_price") > _num("catalog_price"), F.lit(False)), F.col("product_id"), prod),
-        rule("sales", "customer_id not in customers", missing_in(orders, "customer_id", keys(cust, "customer_id")),
-             F.lit(True), F.col("customer_id"), orders),
-        rule("sales", "total_amount < 0", orders, F.coalesce(_num("total_amount") < 0, F.lit(False)),
-             F.col("total_amount"), orders),
-        rule("salesitems", "sale_id not in sales", missing_in(lines, "sale_id", keys(orders, "sale_id")), F.lit(True),
-             F.col("sale_id"), lines),
-        rule("salesitems", "product_id not in products", missing_in(lines, "product_id", keys(prod, "product_id")),
-             F.lit(True), F.col("product_id"), lines),
-        rule("salesitems", "quantity <= 0", lines, F.coalesce(_num("quantity") <= 0, F.lit(False)), F.col("quantity"), lines),
-        rule("salesitems", "item_total != quantity * unit_price", lines, F.coalesce(line_total, F.lit(False)),
-             F.col("item_id"), lines),
-        rule("stock", "product_id not in products", missing_in(stock, "product_id", keys(prod, "product_id")),
-             F.lit(True), F.col("product_id"), stock),
-        rule("stock", "stock_quantity < 0", stock, F.coalesce(_num("stock_quantity") < 0, F.lit(False)),
-             F.col("stock_quantity"), stock),
-        rule("campaigns", "start_date > end_date", camp,
-             F.coalesce(to_date_iso("start_date") > to_date_iso("end_date"), F.lit(False)), F.col("campaign_id"), camp),
-        rule("campaigns", "channel not in channel dimension", missing_in(camp, "channel", chan), F.lit(True),
-             F.col("channel"), camp),
+    """Sixteen source-level validity rules with counts, rates and up to five examples.
+
+    One pass per table finds the rows that break its own rules; keys without a
+    parent are found among the distinct values of their column.
+    """
+    values = ValueCounts(wh)
+    products = values.known("product_id", "store_products")
+    key_rules = [
+        ("store_orders", "customer_id not in customers", "customer_id", values.known("customer_id", "store_customers")),
+        ("store_order_lines", "sale_id not in sales", "sale_id", values.known("sale_id", "store_orders")),
+        ("store_order_lines", "product_id not in products", "product_id", products),
+        ("store_stock", "product_id not in products", "product_id", products),
+        ("store_campaigns", "channel not in channel dimension", "channel", values.channels),
     ]
-    return union_all(parts)
+    row_rules = _row_rules()
+    labels = [(table, rule) for table, rule, *_ in row_rules + key_rules]
+    tables = list(dict.fromkeys(table for table, _ in labels))
+    broken = [offending(_src(wh, t), [(i, fails, F.col(example)) for i, (table, _, fails, example)
+                                      in enumerate(row_rules) if table == t]) for t in tables]
+    broken += [values.missing(table, column, known).select(F.lit(i).alias("r"), "v", "n")
+               for i, (table, _, column, known) in enumerate(key_rules, len(row_rules))]
+    sizes = union_all([wh.source(t).agg(F.count(F.lit(1)).alias("rows")).withColumn("source", F.lit(t)) for t in tables])
+    rules = wh.spark.createDataFrame([(i, t, PROFILE_NAMES.get(t, SHORT[t]), rule) for i, (t, rule) in enumerate(labels)],
+                                     "r int, source string, table_name string, rule string")
+    found = rules.join(sizes, "source").join(totals_and_samples(union_all(broken)), "r", "left")
+    count = F.coalesce("issue_count", F.lit(0))
+    return found.select("table_name", "rule", count.alias("invalid_count"),
+                        F.coalesce(F.try_divide(count.cast("double"), F.col("rows")), F.lit(0.0)).alias("invalid_rate"),
+                        F.coalesce("sample_values", F.lit("")).alias("example_values"))
 
 
 def order_reconciliation(wh: Warehouse) -> DataFrame:
