@@ -24,6 +24,7 @@ from vestis.plans import sales as sa
 from vestis.plans import segmentation as sg
 from vestis.plans import stats as st
 from vestis.plans.context import Warehouse
+from vestis.plans.upkeep import SalesUpkeep
 from vestis.sources import raw
 from vestis.sources.incremental import IncrementalLoader
 from vestis.sources.store import catalog_inventory as list_catalog
@@ -149,6 +150,13 @@ def incremental_raw_load(spark, source_dir) -> DataFrame:
     return loader.summary()
 
 
+def incremental_warehouse_refresh(spark, source_dir) -> DataFrame:
+    """Take the landing files that are new since the last run; the demand mart over all of them."""
+    upkeep = SalesUpkeep(spark, source_dir)
+    upkeep.run()
+    return upkeep.demand()
+
+
 def order_lines_stream_staging(spark, source_dir) -> DataFrame:
     """Stream landing order lines into staging and return the staged rows."""
     target, progress = default_locations(spark, source_dir, "order_lines_stream", "stg_order_lines")
