@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from vestis.operators import facts
 from vestis.plans import churn as ch
 from vestis.plans import customers as cu
+from vestis.plans import forecast as fc
 from vestis.plans import history as hi
 from vestis.plans import inventory as inv
 from vestis.plans import pipeline as pl
@@ -781,6 +782,11 @@ def dashboard_kpis(spark, source_dir) -> DataFrame:
     return sa.dashboard_kpis(_wh(spark, source_dir))
 
 
+def demand_forecast(spark, source_dir) -> DataFrame:
+    """Units per category and day, forecast for four weeks and checked on the last four."""
+    return fc.demand_forecast(_wh(spark, source_dir).daily_demand)
+
+
 def stock_coverage(spark, source_dir) -> DataFrame:
     """Days that stock lasts at its recent rate of sale."""
     return inv.stock_coverage(_wh(spark, source_dir))
