@@ -23,6 +23,16 @@ from vestis.sources.tables import POS
 AMOUNT = "decimal(14,2)"
 
 
+def campaign_days(campaigns: DataFrame, channel: DataFrame) -> DataFrame:
+    """``campaign_key``, ``tag`` and ``day``: once for each day and lower-cased tag that a campaign answers to."""
+    ch = channel.select("channel_key", F.lower("channel_name").alias("channel_tag"))
+    c = campaigns.join(ch, "channel_key", "left")
+    tags = F.array_distinct(F.filter(F.array(F.lower("campaign_name"), F.col("channel_tag")), lambda x: x.isNotNull()))
+    days = F.sequence("start_date", "end_date", F.expr("INTERVAL 1 DAY"))
+    return (c.select("campaign_key", F.explode(tags).alias("tag"), days.alias("days"))
+            .select("campaign_key", "tag", F.explode("days").alias("day")))
+
+
 def campaign_lookup(campaigns: DataFrame, channel: DataFrame) -> DataFrame:
     """Per lower-cased tag and day: the lowest matching campaign and the match count.
 
@@ -31,13 +41,7 @@ def campaign_lookup(campaigns: DataFrame, channel: DataFrame) -> DataFrame:
     campaign calendar, not with the sales, and replaces the interval join with
     an equi-join on (tag, day).
     """
-    ch = channel.select("channel_key", F.lower("channel_name").alias("channel_tag"))
-    c = campaigns.join(ch, "channel_key", "left")
-    tags = F.array_distinct(F.filter(F.array(F.lower("campaign_name"), F.col("channel_tag")), lambda x: x.isNotNull()))
-    days = F.sequence("start_date", "end_date", F.expr("INTERVAL 1 DAY"))
-    exploded = (c.select("campaign_key", F.explode(tags).alias("tag"), days.alias("days"))
-                .select("campaign_key", "tag", F.explode("days").alias("day")))
-    return exploded.groupBy("tag", "day").agg(
+    return campaign_days(campaigns, channel).groupBy("tag", "day").agg(
         F.min("campaign_key").alias("campaign_key"),
         F.count_distinct("campaign_key").alias("match_count"),
     )
@@ -78,19 +82,45 @@ def fact_order(stg: dict[str, DataFrame], customer: DataFrame, channel: DataFram
     )
 
 
-def fact_sales(stg: dict[str, DataFrame], customer: DataFrame, product: DataFrame, channel: DataFrame,
-               campaigns: DataFrame) -> DataFrame:
-    """Valid lines joined to their valid order, customer, product and channel, with measures."""
+def sold_lines(stg: dict[str, DataFrame], customer: DataFrame, product: DataFrame, channel: DataFrame) -> DataFrame:
+    """Valid lines joined to their valid order, customer, product and channel."""
     lines = valid_rows(stg["stg_order_lines"]).select(
         "item_id", "sale_id", "product_id", "quantity", "original_price", "unit_price", "discount_percent",
         "is_discounted", "item_total", "sale_date", "channel", "channel_campaigns")
     orders = valid_rows(stg["stg_orders"]).select("sale_id", F.col("customer_id").alias("order_customer_id"))
-    j = (lines
-         .join(orders, "sale_id")
-         .join(customer.select(F.col("customer_id").alias("order_customer_id"), "customer_key"), "order_customer_id")
-         .join(product.select("product_id", "product_key", "cost_price"), "product_id")
-         .join(channel.select(F.col("channel_name").alias("channel"), "channel_key"), "channel"))
-    j = attribute_lines(j, campaigns, channel)
+    return (lines
+            .join(orders, "sale_id")
+            .join(customer.select(F.col("customer_id").alias("order_customer_id"), "customer_key"), "order_customer_id")
+            .join(product.select("product_id", "product_key", "cost_price"), "product_id")
+            .join(channel.select(F.col("channel_name").alias("channel"), "channel_key"), "channel"))
+
+
+def campaign_credit(lines: DataFrame, campaigns: DataFrame, channel: DataFrame) -> DataFrame:
+    """Each sold line's revenue shared among all campaigns that match its tag and day.
+
+    One row per line and campaign, or one without a campaign. The shares are whole
+    cents that differ by one at most, the larger ones for the lowest campaign keys,
+    and add up to the line's amount.
+    """
+    names = campaigns.select("campaign_key", "campaign_id", "campaign_name")
+    matches = campaign_days(campaigns, channel).join(names, "campaign_key").groupBy(
+        F.col("tag").alias("__tag"), F.col("day").alias("sale_date")).agg(
+        F.array_sort(F.collect_list(F.struct("campaign_key", "campaign_id", "campaign_name"))).alias("matches"))
+    found = lines.withColumn("__tag", F.lower("channel_campaigns")).join(matches, ["__tag", "sale_date"], "left")
+    cents = (F.col("item_total").try_cast(AMOUNT) * 100).cast("bigint")
+    shared = found.select("item_id", "sale_id", F.when(F.col("matches").isNull(), 1).otherwise(F.size("matches")).alias("n"),
+                          cents.alias("cents"), F.posexplode_outer("matches").alias("place", "campaign"))
+    extra = F.pmod("cents", "n")
+    share = ((F.col("cents") - extra) / F.col("n")).cast("bigint") + F.when(F.col("place") < extra, 1).otherwise(0)
+    return shared.select("item_id", "sale_id", "campaign.campaign_id", "campaign.campaign_name",
+                         (F.lit(1.0) / F.col("n")).alias("weight"),
+                         (share.cast("decimal(16,0)") / 100).cast(AMOUNT).alias("credited_revenue"))
+
+
+def fact_sales(stg: dict[str, DataFrame], customer: DataFrame, product: DataFrame, channel: DataFrame,
+               campaigns: DataFrame) -> DataFrame:
+    """Sold lines with their first matching campaign and measures."""
+    j = attribute_lines(sold_lines(stg, customer, product, channel), campaigns, channel)
     q = F.col("quantity")
     gross = (q * F.col("original_price")).try_cast(AMOUNT)
     net = F.col("item_total").try_cast(AMOUNT)

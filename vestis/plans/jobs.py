@@ -30,6 +30,7 @@ from vestis.sources import raw
 from vestis.sources.incremental import IncrementalLoader
 from vestis.sources.store import catalog_inventory as list_catalog
 from vestis.sources.store import table_row_counts as count_tables
+from vestis.sources.store import write_table
 from vestis.sources.tables import read_source
 from vestis.streaming import daily_sales, order_lines
 from vestis.streaming.landing import default_locations
@@ -782,6 +783,17 @@ def dashboard_kpis(spark, source_dir) -> DataFrame:
     return sa.dashboard_kpis(_wh(spark, source_dir))
 
 
+def sale_campaign_bridge(spark, source_dir) -> DataFrame:
+    """Store and return each sale's revenue shared among its campaigns; also store the revenue per campaign."""
+    wh = _wh(spark, source_dir)
+    lines = facts.sold_lines(wh.stg, wh.dim_customer, wh.dim_product, wh.dim_channel)
+    shared = facts.campaign_credit(lines, wh.dim_campaign, wh.dim_channel)
+    bridge = spark.table(write_table(shared, "analytics", "sale_campaign_bridge"))
+    write_table(bridge.groupBy("campaign_id", "campaign_name").agg(F.sum("credited_revenue").alias("credited_revenue")),
+                "analytics", "campaign_credit")
+    return bridge
+
+
 def demand_forecast(spark, source_dir) -> DataFrame:
     """Units per category and day, forecast for four weeks and checked on the last four."""
     return fc.demand_forecast(_wh(spark, source_dir).daily_demand)
