@@ -41,6 +41,15 @@ def test_stream_staging_resumes_without_repeats(spark, sf, tmp_dir):
     assert streamed.select(*batch.columns).exceptAll(batch).count() == 0
 
 
+def test_stream_staging_takes_many_files_in_one_batch(spark, sf, tmp_dir):
+    lines = spark.read.parquet(os.path.join(sf, "store_order_lines.parquet"))
+    lines.repartition(6).write.parquet(os.path.join(tmp_dir, "store_order_lines.parquet"))
+    progress = os.path.join(tmp_dir, "progress")
+    staged = stream.order_lines_stream_staging(spark, tmp_dir, os.path.join(tmp_dir, "stg"), progress)
+    assert staged.count() == lines.count()
+    assert [f for f in os.listdir(os.path.join(progress, "commits")) if f.isdigit()] == ["0"]
+
+
 def test_raw_ingest_replace_and_append(spark, sf, tmp_dir):
     at = dt.datetime(2025, 7, 1)
     one = raw.raw_ingest(spark, sf, "a", at, "replace", root=tmp_dir).count()

@@ -17,8 +17,11 @@ from vestis.streaming.landing import read_landing
 
 
 def order_lines_stream_staging(spark: SparkSession, source_dir: str, target: str, checkpoint: str,
-                               files_per_batch: int = 1) -> DataFrame:
-    """Run the stream over everything landed so far and return the staging rows."""
+                               files_per_batch: int = 1000) -> DataFrame:
+    """Run the stream over everything landed so far and return the staging rows.
+
+    Every micro-batch has a fixed cost, so it takes many files at a time.
+    """
     staged = stg_order_lines(read_landing(spark, source_dir, "store_order_lines", files_per_batch))
     (staged.writeStream.format("parquet").option("path", target).option("checkpointLocation", checkpoint)
      .outputMode("append").trigger(availableNow=True).start().awaitTermination())
