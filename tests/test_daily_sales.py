@@ -3,10 +3,11 @@ import os
 
 from pyspark.sql import functions as F
 from pyspark.sql import Window
+from pyspark.sql.streaming import StreamingQueryListener
 
 from vestis.functions.rules import valid_rows
 from vestis.plans.context import Warehouse
-from vestis.streaming.daily_sales import stream_daily_sales
+from vestis.streaming.daily_sales import GROUPS, stream_daily_sales
 
 SCHEMA = ("sale_id long, channel string, discounted string, total_amount string, sale_date string, customer_id long, "
           "country string, source_file string, loaded_at timestamp_ntz")
@@ -42,3 +43,36 @@ def test_stream_equals_a_batch_over_the_whole_table(spark, data_dir, tmp_dir):
              .groupBy("sale_date", "channel").agg(F.count("*").alias("orders"), F.sum("total_amount").cast("decimal(24,2)").alias("revenue")))
     assert streamed.count() == batch.count() > 0
     assert streamed.exceptAll(batch).count() == 0
+
+
+def test_orders_share_the_groups_that_python_handles(spark, tmp_dir):
+    """More orders than groups, made up for the test; the state has a row per group, not per order."""
+    orders = GROUPS * 2
+    land(spark, tmp_dir, [order(i, "1.00", "2024-03-01", 2) for i in range(orders)])
+    land(spark, tmp_dir, [order(5, "3.00", "2024-03-01", 3)])
+    progress = []
+    spark.streams.addListener(listener := Progress(progress))
+    daily = stream_daily_sales(spark, tmp_dir, f"{tmp_dir}/daily", f"{tmp_dir}/progress").collect()
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    spark.streams.removeListener(listener)
+    assert [(r["orders"], str(r["revenue"])) for r in daily] == [(orders, f"{orders + 2}.00")]
+    assert 0 < max(progress) <= GROUPS
+
+
+class Progress(StreamingQueryListener):
+    """Notes how many rows the state has after each batch."""
+
+    def __init__(self, rows):
+        self.rows = rows
+
+    def onQueryStarted(self, event):
+        pass
+
+    def onQueryProgress(self, event):
+        self.rows.extend(s.numRowsTotal for s in event.progress.stateOperators)
+
+    def onQueryIdle(self, event):
+        pass
+
+    def onQueryTerminated(self, event):
+        pass

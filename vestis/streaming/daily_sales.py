@@ -6,6 +6,9 @@ channel, the new one joins its own. Every task adds its corrections up before
 it writes them, and the daily table is the sum of all corrections. Progress,
 state and written files are committed together, so a restarted stream neither
 repeats nor loses any.
+
+Orders share their state in ``GROUPS`` groups, dealt by a hash of their id, so
+that Python handles many orders at a time.
 """
 
 from __future__ import annotations
@@ -13,6 +16,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -23,20 +27,42 @@ from vestis.streaming.landing import read_landing
 
 #: What decides between versions of an order, in this order; the greatest counts.
 VERSION = ["loaded", "cents", "day", "channel"]
-VERSION_SCHEMA = "loaded string, cents long, day int, channel string"
+#: The versions that count in one group of orders, as an Arrow stream.
+STATE_SCHEMA = "versions binary"
 CHANGE = ["day", "channel", "orders", "cents"]
 CHANGE_SCHEMA = "day int, channel string, orders long, cents long"
+GROUPS = 256
+
+
+def newest(versions: pd.DataFrame) -> pd.DataFrame:
+    """The version of each order that counts."""
+    return versions.sort_values(["sale_id", *VERSION]).drop_duplicates("sale_id", keep="last")
+
+
+def daily_sums(versions: pd.DataFrame, sign: int) -> pd.DataFrame:
+    """Orders and cents by day and channel, times ``sign``."""
+    found = versions.groupby(["day", "channel"], as_index=False).agg(orders=("cents", "size"), cents=("cents", "sum"))
+    return found.assign(orders=found["orders"] * sign, cents=found["cents"] * sign)
 
 
 def corrections(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """What changes in the daily figures when versions of one order arrive."""
-    old = tuple(state.get) if state.exists else None
-    new = max(max(frame[VERSION].itertuples(index=False, name=None)) for frame in frames if len(frame))
-    if old and old >= new:
-        return
-    state.update(new)
-    signed = [(new, 1)] + ([(old, -1)] if old else [])
-    yield pd.DataFrame([(day, channel, sign, sign * cents) for (_, cents, day, channel), sign in signed], columns=CHANGE)
+    """What changes in the daily figures when versions of a group's orders arrive."""
+    arrived = newest(pd.concat([frame[["sale_id", *VERSION]] for frame in frames]))
+    if not state.exists:
+        kept, changes = arrived, daily_sums(arrived, 1)
+    else:
+        old = pa.ipc.open_stream(state.get[0]).read_pandas()
+        kept = newest(pd.concat([old, arrived]))
+        changes = pd.concat([daily_sums(old, -1), daily_sums(kept, 1)]).groupby(["day", "channel"], as_index=False).sum()
+        changes = changes[(changes["orders"] != 0) | (changes["cents"] != 0)]
+        if not len(changes) and len(kept) == len(old) and (kept[VERSION].to_numpy() == old[VERSION].to_numpy()).all():
+            return
+    table = pa.Table.from_pandas(kept, preserve_index=False)
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, table.schema) as stream:
+        stream.write_table(table)
+    state.update((sink.getvalue().to_pybytes(),))
+    yield changes[CHANGE]
 
 
 def add_up(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -54,10 +80,11 @@ def stream_daily_sales(spark: SparkSession, source_dir: str, target: str, checkp
     """Take in all orders landed since the last run and return the daily table."""
     orders = valid_rows(stg_orders(read_landing(spark, source_dir, "store_orders", files_per_batch)))
     versions = orders.select(
-        "sale_id", F.coalesce(F.col("loaded_at").cast("string"), F.lit("")).alias("loaded"),
+        F.pmod(F.xxhash64("sale_id"), F.lit(GROUPS)).alias("group"), "sale_id",
+        F.coalesce(F.col("loaded_at").cast("string"), F.lit("")).alias("loaded"),
         (F.col("total_amount") * 100).cast("long").alias("cents"), F.unix_date("sale_date").alias("day"), "channel")
-    changes = versions.groupBy("sale_id").applyInPandasWithState(
-        corrections, CHANGE_SCHEMA, VERSION_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+    changes = versions.groupBy("group").applyInPandasWithState(
+        corrections, CHANGE_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
     (changes.mapInPandas(add_up, CHANGE_SCHEMA).writeStream.format("parquet").option("path", target)
      .option("checkpointLocation", checkpoint).outputMode("append").trigger(availableNow=True).start()
      .awaitTermination())
