@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from vestis.plans import customers, inventory, quality, sales
+from vestis.plans import customers, inventory, jobs, quality, sales
 from vestis.plans.context import Warehouse
 from vestis.operators import facts
 
@@ -199,3 +199,13 @@ def test_quarantine_names_every_error(wh):
     assert errors["stg_order_lines"] == ["quantity <= 0"]
     assert errors["stg_stock"] == ["stock_quantity < 0"]
     assert errors["stg_channels"] == []
+
+
+def test_reports_look_up_only_what_they_need(wh, spark, shop):
+    whole = sales.sales_wide(wh)
+    some = sales.sales_wide(wh, ["sale_id", "country", "line_margin"])
+    assert some.columns == ["sale_id", "country", "line_margin"]
+    assert sorted(map(str, some.collect())) == sorted(map(str, whole.select(*some.columns).collect()))
+    values = jobs.order_values(spark, shop).collect()
+    assert {r["grouping"] for r in values} == {"channel", "country"}
+    assert not os.path.exists(Warehouse.of(spark, shop).location("sales_wide"))

@@ -31,13 +31,12 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 def order_values(wide: DataFrame) -> DataFrame:
     """Order value (sum of net amount) per order and channel, and per order and country."""
-    frames = []
-    for grouping, col in [("channel", "channel_name"), ("country", "country")]:
-        g = (wide.filter(F.col(col).isNotNull() & F.col("sale_id").isNotNull())
-             .groupBy("sale_id", F.col(col).alias("group_value"))
-             .agg(F.sum("net_amount").cast(SUM).alias("order_value")))
-        frames.append(g.select(F.lit(grouping).alias("grouping"), "group_value", "sale_id", "order_value"))
-    return frames[0].unionByName(frames[1])
+    groups = F.array(*(F.struct(F.lit(grouping).alias("grouping"), F.col(c).alias("group_value"))
+                       for grouping, c in (("channel", "channel_name"), ("country", "country"))))
+    keys = ["grouping", "group_value", "sale_id"]
+    return (wide.select("sale_id", "net_amount", F.inline(groups))
+            .filter(F.col("group_value").isNotNull() & F.col("sale_id").isNotNull())
+            .groupBy(*keys).agg(F.sum("net_amount").cast(SUM).alias("order_value")))
 
 
 def welch_t_test(values: DataFrame, a: str = "Web Shop", b: str = "Mobile App") -> DataFrame:
