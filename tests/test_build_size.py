@@ -14,6 +14,11 @@ def wh(spark, data_dir):
     return Warehouse(spark, os.path.join(data_dir, "sf0.001"))
 
 
+def test_stock_needs_no_order_lines(wh):
+    assert wh.fact_inventory.count() > 0
+    assert os.path.exists(wh.location("stg_stock")) and not os.path.exists(wh.location("stg_order_lines"))
+
+
 def test_orders_are_numbered_without_their_lineage(wh, monkeypatch):
     from vestis.operators import facts
     numbered = []
